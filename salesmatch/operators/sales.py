@@ -17,29 +17,40 @@ from salesmatch.functions.text import PRODUCT_COLORS, color_tag, parse_price
 from salesmatch.schemas import DATE_PARTS
 
 
-def daily_totals(clean: DataFrame, time_col: str = "InvoiceDate") -> DataFrame:
-    """Units sold and revenue per calendar day, newest day first.
+def daily_aggregate(clean: DataFrame, time_col: str = "InvoiceDate") -> DataFrame:
+    """Per calendar day: ``items_sold`` and the exact decimal revenue ``gross_profit_exact``.
 
-    ``items_sold`` sums quantities (returns subtract).  ``gross_profit`` sums
-    price times quantity exactly, as decimals, over lines whose price text
-    reads as a number; it is NULL for a day without a priced line.  Lines
-    without a time form one row with a NULL date, ordered last.
+    Unordered, so it also runs as a streaming aggregation.
     """
     priced = clean.select(
         calendar_date(time_col).alias("invoice_date"),
         F.col("Quantity"),
         (parse_price("UnitPrice") * F.col("Quantity")).alias("revenue"),
     )
-    return (
-        priced.groupBy("invoice_date")
-        .agg(
-            F.sum("Quantity").cast("bigint").alias("items_sold"),
-            F.sum("revenue").cast("double").alias("gross_profit"),
-        )
-        .orderBy(F.col("invoice_date").desc_nulls_last())
+    return priced.groupBy("invoice_date").agg(
+        F.sum("Quantity").cast("bigint").alias("items_sold"),
+        F.sum("revenue").alias("gross_profit_exact"),
+    )
+
+
+def daily_rows(aggregate: DataFrame) -> DataFrame:
+    """The published daily row: revenue given as a double."""
+    return aggregate.select(
+        "invoice_date", "items_sold", F.col("gross_profit_exact").cast("double").alias("gross_profit")
     )
 
 
+def daily_totals(clean: DataFrame, time_col: str = "InvoiceDate") -> DataFrame:
+    """Units sold and revenue per calendar day, newest day first.
+
+    ``items_sold`` sums quantities (returns subtract).  ``gross_profit`` sums
+    price times quantity exactly, as decimals, over lines whose price text
+    reads as a number; it is NULL for a day without a priced line.  Lines
+    without a time form one row with a NULL date, ordered last.
+    """
+    return daily_rows(daily_aggregate(clean, time_col)).orderBy(F.col("invoice_date").desc_nulls_last())
+
+
 def tag_colors(clean: DataFrame, palette: Sequence[str] = PRODUCT_COLORS) -> DataFrame:
     """Invoice number, stock code and description with the description's colour tag."""
     return clean.select(

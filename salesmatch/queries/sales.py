@@ -236,3 +236,27 @@ def invoice_lines_newest_first(spark: SparkSession, folder: str) -> DataFrame:
 def top_quantity_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The five lines with the largest quantity."""
     return top_quantity(_clean(spark, folder), 5)
+
+
+def sales_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals merged by day into a new daily table; reruns leave one row per day."""
+    from salesmatch.config import unique_name
+    from salesmatch.operators.upsert import merge_by_key
+
+    table = unique_name("daily_sale")
+    root = work_folder(spark, table)
+    merged = merge_by_key(daily_totals(_clean(spark, folder)), table, root, ["invoice_date"])
+    return merged.orderBy(F.col("invoice_date").desc_nulls_last())
+
+
+def sales_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals kept up to date by a stream that reads the invoice lines as they arrive."""
+    from salesmatch.config import unique_name
+    from salesmatch.streaming.daily import run_daily_totals_stream
+
+    table = unique_name("daily_sale_stream")
+    root = work_folder(spark, table)
+    result = run_daily_totals_stream(
+        spark, folder, table, f"{root}/table", f"{root}/checkpoint", file_glob="invoice_lines.parquet"
+    )
+    return result.orderBy(F.col("invoice_date").desc_nulls_last())
