@@ -59,4 +59,6 @@ def run_daily_totals_stream(spark: SparkSession, source: str, result_table: str,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    # Batches are merged from the stream's own session; drop this session's cached table location.
+    spark.catalog.refreshTable(result_table)
     return spark.table(result_table)
