@@ -37,6 +37,17 @@ def store_clean_table(clean: DataFrame, name: str, path: str) -> DataFrame:
     return clean.sparkSession.table(name)
 
 
+def read_stored_for_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The stored cleaned table read by path, for reports that scan all of it.
+
+    Read through the catalog, a table with 5 buckets is scanned in exactly
+    5 tasks whenever an aggregation groups by the bucket column, whatever
+    the table's size.  Read by path, the scan splits by file size and the
+    aggregation pre-aggregates before its shuffle.
+    """
+    return spark.read.parquet(path)
+
+
 def customer_ranking(clean: DataFrame) -> DataFrame:
     """Each line's rank by quantity within its customer, with and without gaps, and the customer maximum.
 
@@ -101,5 +112,5 @@ def run_clean_csv_job(spark: SparkSession, landing_path: str, table: str, table_
 def run_nightly_batch(spark: SparkSession, landing_path: str, table: str, table_path: str,
                       out: ReportOutputs) -> DataFrame:
     """Clean the landed files into the stored table, then run every report from the stored table."""
-    stored = run_clean_csv_job(spark, landing_path, table, table_path)
-    return run_reports(stored, out)
+    run_clean_csv_job(spark, landing_path, table, table_path)
+    return run_reports(read_stored_for_reports(spark, table_path), out)

@@ -39,3 +39,15 @@ def test_month_report_reads_only_its_partitions(spark, sf_small):
     df = sales.sales_daily_for_month(spark, sf_small)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in text and "invoiceYear" in text and "invoiceMonth" in text
+
+
+def test_reports_on_stored_table_are_not_limited_to_bucket_count(spark, sf_small, scratch_dir):
+    from salesmatch.operators.cleaning import clean_invoice_lines
+    from salesmatch.operators.sales import country_color_totals
+    from salesmatch.plans.sales import read_stored_for_reports, store_clean_table
+    from salesmatch.sources.tables import read_table
+
+    path = f"{scratch_dir}/stored"
+    store_clean_table(clean_invoice_lines(read_table(spark, sf_small, "invoice_lines")), "stored_for_reports", path)
+    text = plan_text(country_color_totals(read_stored_for_reports(spark, path)))
+    assert "Bucketed: true" not in text and "partial_sum" in text
