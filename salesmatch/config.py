@@ -47,12 +47,16 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
-
-    Used for small derived tables that are read more than once (a size
-    check and a join) and inside iterative jobs, so that a lost executor
-    re-reads the checkpoint instead of recomputing the whole lineage.
+def cut_lineage(df: DataFrame, label: str = "lineage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return it read back.
+
+    Used for derived tables that are read more than once (a size check and
+    a join) and inside iterative jobs.  The data is computed once, the
+    lineage of the returned DataFrame is a plain Parquet scan (so a lost
+    executor re-reads files instead of recomputing), and later filters and
+    column selections push into that scan.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_folder(spark, label)
+    df.write.mode("error").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

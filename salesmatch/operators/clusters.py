@@ -6,7 +6,7 @@ a few aggregations and joins keyed by node, and the number of rounds
 grows with the logarithm of the component size rather than with its
 diameter.  No node's neighbours are ever gathered into one list, so a
 node with a very high degree only makes its key heavier in a shuffle,
-which adaptive execution splits.  The edge table is checkpointed in the
+which adaptive execution splits.  The edge table is written to the
 shared folder every round, so the lineage stays one round long.
 """
 

@@ -1,7 +1,7 @@
 """Joins whose build side is a derived table of unknown size.
 
 Broadcasting a side is only safe when its size is known.  These helpers
-materialise the derived side once in the shared checkpoint folder (so it
+materialise the derived side once as Parquet in the shared folder (so it
 is computed once, and read again after an executor loss), count it, and
 broadcast it only under a row bound; above the bound the join falls back
 to a shuffle join, where adaptive execution splits skewed keys.
