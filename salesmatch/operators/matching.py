@@ -29,6 +29,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmatch.config import cut_lineage
 from salesmatch.functions.text import trim_spaces
 
 RULES = ("email", "name", "address", "phone")
@@ -89,11 +90,16 @@ def _substrings(text: str, lengths: Iterable[int]) -> Column:
     return F.array_distinct(F.flatten(per_len))
 
 
-def match_address(consumers: DataFrame, partners: DataFrame, gram: int = STREET_GRAM) -> DataFrame:
+def match_address(consumers: DataFrame, partners: DataFrame, gram: int = STREET_GRAM,
+                  consumers_stored: bool = False) -> DataFrame:
+    """Address pairs.  The consumer keys are read twice (street lengths, then the join), so
+    unless ``consumers_stored`` says they already come from a stored table they are stored once."""
     c = consumers.select(
         "omni_id", F.col("address1").alias("c_street"), F.col("city").alias("c_city"),
         F.col("state").alias("c_state"), F.col("zip").alias("c_zip"),
     ).where(_filled(F.col("c_street")))
+    if not consumers_stored:
+        c = cut_lineage(c, "consumer_address_keys")
     lengths = _distinct_lengths(c, "c_street", gram)
     if not lengths:
         return _no_pairs(c, "address")
@@ -115,11 +121,14 @@ def match_address(consumers: DataFrame, partners: DataFrame, gram: int = STREET_
     return _pairs(by_place, "address").unionByName(_pairs(by_zip, "address"))
 
 
-def match_phone(consumers: DataFrame, partners: DataFrame) -> DataFrame:
+def match_phone(consumers: DataFrame, partners: DataFrame, consumers_stored: bool = False) -> DataFrame:
+    """Phone pairs; like ``match_address``, stores the consumer keys once unless already stored."""
     # Partner phones are digits only, so only all-digit consumer phones can occur in them.
     c = consumers.select("omni_id", F.col("cell_phone").alias("key")).where(
         _filled(trim_spaces("key")) & ~F.col("key").rlike("[^0-9]")
     )
+    if not consumers_stored:
+        c = cut_lineage(c, "consumer_phone_keys")
     lengths = _distinct_lengths(c, "key")
     if not lengths:
         return _no_pairs(c, "phone")
@@ -132,14 +141,26 @@ _MATCHERS = {"email": match_email, "name": match_name, "address": match_address,
 
 
 def match(consumers: DataFrame, partners: DataFrame, rules: Iterable[str] = RULES) -> DataFrame:
-    """All (consumer row, partner row, rule) matches of the chosen rules, duplicates kept."""
+    """All (consumer row, partner row, rule) matches of the chosen rules, duplicates kept.
+
+    With more than one rule each key table would be scanned (and its JSON
+    parsed) once per rule, so both are first stored once as narrow Parquet
+    tables in the shared folder and every rule reads those.
+    """
     rules = list(rules)
     unknown = [r for r in rules if r not in _MATCHERS]
     if unknown or not rules:
         raise ValueError(f"rules must be a non-empty subset of {RULES}, got {rules}")
+    stored = len(rules) > 1
+    if stored:
+        consumers = cut_lineage(consumers, "consumer_keys")
+        partners = cut_lineage(partners, "partner_keys")
     out = None
     for r in rules:
-        pairs = _MATCHERS[r](consumers, partners)
+        if r in ("address", "phone"):
+            pairs = _MATCHERS[r](consumers, partners, consumers_stored=stored)
+        else:
+            pairs = _MATCHERS[r](consumers, partners)
         out = pairs if out is None else out.unionByName(pairs)
     return out
 
