@@ -72,7 +72,10 @@ def match_name(consumers: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def _distinct_lengths(df: DataFrame, col: str, cap: int | None = None) -> list[int]:
-    """Distinct lengths of a text column (capped at ``cap``): at most a few dozen values."""
+    """Distinct lengths of a text column, capped at ``cap``.
+
+    Collected to the driver: there are at most as many values as the longest text has characters.
+    """
     n = F.length(col) if cap is None else F.least(F.length(col), F.lit(cap))
     return sorted(r[0] for r in df.select(n.alias("n")).distinct().collect() if r[0])
 

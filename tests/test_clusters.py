@@ -42,3 +42,12 @@ def test_long_chain(spark):
     got = {r.node: r.component for r in connected_components(
         spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert set(got.values()) == {"v0000"} and len(got) == 301
+
+
+def test_hub_holding_a_third_of_the_edges(spark):
+    rng = random.Random(11)
+    edges = [("hub", f"m{i:04d}") for i in range(300)]
+    edges += [(f"m{rng.randrange(900):04d}", f"m{rng.randrange(900):04d}") for _ in range(600)]
+    got = {r.node: r.component for r in connected_components(
+        spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert got == union_find(edges)
