@@ -43,6 +43,12 @@ FROM partner_records
 """
 
 
+def _phone_digits_sql(ph: str) -> str:
+    return (f"CASE WHEN length({ph}) = 10 AND NOT regexp_matches({ph}, '[^0-9]') THEN {ph} "
+            f"ELSE coalesce(regexp_replace(nullif(regexp_extract({ph}, '[0-9]{{3}}[-.)][0-9]{{3}}[-.][0-9]{{4}}'), ''), "
+            f"'[^0-9]', '', 'g'), regexp_replace({ph}, '[^0-9]', '', 'g')) END")
+
+
 def _standardized_sql(table: str, id_alias: str) -> str:
     return f"""
 WITH f AS (
@@ -57,10 +63,7 @@ SELECT id AS {id_alias},
        CASE WHEN NOT regexp_matches(ln, '[^a-z]') THEN ln ELSE string_split_regex(ln, '[^a-z]')[2] END AS last_name,
        regexp_replace(lower(trim(a1)), '[^a-z0-9]', '', 'g') AS address1,
        lower(trim(city)) AS city, lower(trim(state)) AS state, substr(lower(trim(zip)), 1, 5) AS zip,
-       CASE WHEN length(ph) = 10 AND NOT regexp_matches(ph, '[^0-9]') THEN ph
-            ELSE coalesce(regexp_replace(nullif(regexp_extract(ph, '[0-9]{{3}}[-.)][0-9]{{3}}[-.][0-9]{{4}}'), ''),
-                                         '[^0-9]', '', 'g'),
-                          regexp_replace(ph, '[^0-9]', '', 'g')) END AS cell_phone
+       {_phone_digits_sql('ph')} AS cell_phone
 FROM f
 """
 
@@ -69,9 +72,8 @@ STANDARDIZED_PARTNERS_SQL = _standardized_sql("partner_records", "partner_id")
 NORMALIZED_NAMES_SQL = f"SELECT partner_id, first_name, last_name FROM ({STANDARDIZED_PARTNERS_SQL})"
 NORMALIZED_ADDRESSES_SQL = f"SELECT partner_id, address1, city, state, zip FROM ({STANDARDIZED_PARTNERS_SQL})"
 NORMALIZED_PHONES_SQL = f"""
-SELECT s.partner_id, r.phone_number AS phone, s.cell_phone
-FROM (SELECT row_number() OVER () AS k, * FROM ({STANDARDIZED_PARTNERS_SQL})) s
-JOIN (SELECT row_number() OVER () AS k, phone_number FROM partner_records) r USING (k)
+SELECT id AS partner_id, phone_number AS phone, {_phone_digits_sql('phone_number')} AS cell_phone
+FROM partner_records
 """
 
 CONSUMER_KEYS_SQL = f"""
@@ -122,8 +124,7 @@ MATCH_DETAIL_SQL = _detail_sql(ALL_RULE_PAIRS_SQL)
 OVERLAP_SQL = _overlap_sql(MATCH_DETAIL_SQL)
 ADDRESS_OVERLAP_SQL = _overlap_sql(_detail_sql(ADDRESS_PAIRS_SQL))
 SELF_ADDRESS_DETAIL_SQL = _detail_sql(
-    _pairs_sql(CONSUMER_KEYS_SQL.replace("FROM consumer_records", "FROM consumer_records"),
-               _standardized_sql("consumer_records", "partner_id"), ["address"])
+    _pairs_sql(CONSUMER_KEYS_SQL, _standardized_sql("consumer_records", "partner_id"), ["address"])
 )
 UNMATCHED_CONSUMERS_SQL = f"""
 SELECT DISTINCT id AS omni_id FROM consumer_records
