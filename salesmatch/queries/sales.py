@@ -27,7 +27,7 @@ from salesmatch.operators.sales import (
     top_quantity,
 )
 from salesmatch.plans.sales import customer_ranking, store_clean_table
-from salesmatch.sources.tables import read_table
+from salesmatch.sources.tables import read_table, stream_source
 from salesmatch.sources.writers import save_bucketed_table, write_json_partitioned
 from salesmatch.streaming.daily import run_daily_totals_stream
 
@@ -245,7 +245,6 @@ def sales_daily_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily totals kept up to date by a stream that reads the invoice lines as they arrive."""
     table = unique_name("daily_sale_stream")
     root = work_folder(spark, table)
-    result = run_daily_totals_stream(
-        spark, folder, table, f"{root}/table", f"{root}/checkpoint", file_glob="invoice_lines.parquet"
-    )
+    source, file_glob = stream_source(spark, folder, "invoice_lines")
+    result = run_daily_totals_stream(spark, source, table, f"{root}/table", f"{root}/checkpoint", file_glob=file_glob)
     return result.orderBy(F.col("invoice_date").desc_nulls_last())

@@ -9,6 +9,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, asked of the Hadoop file system that serves it (local, HDFS, S3)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_source(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for streaming the table ``name`` of ``folder``.
+
+    A table stored as a directory of part files is streamed as that
+    directory; a table stored as one file is streamed from its folder with
+    a filter on its file name.
+    """
+    path = table_path(folder, name)
+    if is_directory(spark, path):
+        return path, None
+    return folder, path.rsplit("/", 1)[-1]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from a folder of ``<name>.parquet`` tables."""
     return spark.read.parquet(table_path(folder, name))

@@ -68,3 +68,13 @@ def test_stream_in_batches_with_restart_equals_batch_totals(spark, sf_small, scr
     want = daily_totals(clean_invoice_lines(lines))
     key = str
     assert sorted(map(tuple, got.select(*want.columns).collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_stream_query_reads_a_table_stored_as_a_directory(spark, sf_small, scratch_dir):
+    from salesmatch.queries.sales import sales_daily_stream
+
+    lines = read_table(spark, sf_small, "invoice_lines")
+    lines.repartition(3).write.parquet(os.path.join(scratch_dir, "invoice_lines.parquet"))
+    got = sales_daily_stream(spark, scratch_dir)
+    want = daily_totals(clean_invoice_lines(lines))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
