@@ -33,7 +33,23 @@ def calendar_date(ts: Column | str) -> Column:
 
 
 def render_time(ts: Column | str, pattern: str = RANKING_TIME_FORMAT) -> Column:
-    return F.date_format(col_of(ts), pattern)
+    """Render a timestamp as text.
+
+    The ranking layout (``MM/dd/yyyy H:mm``) is built from the time's own
+    fields, so a wall-clock time without a zone renders as written in any
+    session time zone (``date_format`` would first move it into the session
+    zone, shifting times that fall in a daylight-saving gap).
+    """
+    t = col_of(ts)
+    if pattern != RANKING_TIME_FORMAT:
+        return F.date_format(t, pattern)
+    return F.when(t.isNotNull(), F.concat(
+        F.lpad(F.month(t).cast("string"), 2, "0"), F.lit("/"),
+        F.lpad(F.dayofmonth(t).cast("string"), 2, "0"), F.lit("/"),
+        F.lpad(F.year(t).cast("string"), 4, "0"), F.lit(" "),
+        F.hour(t).cast("string"), F.lit(":"),
+        F.lpad(F.minute(t).cast("string"), 2, "0"),
+    ))
 
 
 def parse_timestamp(text: Column | str, patterns: Sequence[str] | str = CSV_TIMESTAMP_FORMATS) -> Column:

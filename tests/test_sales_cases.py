@@ -152,3 +152,13 @@ def test_top_quantity_breaks_ties_completely(spark):
     df = clean_invoice_lines(lines(spark, rows))
     got = [(r.Quantity, r.InvoiceNo, r.StockCode) for r in top_quantity(df, 5).collect()]
     assert got == [(10, 0, "A"), (10, 0, "B"), (10, 1, "B"), (10, 2, "A"), (7, 1, "B")]
+
+
+def test_ranking_time_ignores_session_zone(spark):
+    # 2021-03-28 01:30 does not exist in London; a time without a zone must still render as written.
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        df = clean_invoice_lines(lines(spark, [(1, "A", "d", 2, dt.datetime(2021, 3, 28, 1, 30), "1", 1.0, "UK")]))
+        assert customer_ranking(df).collect()[0].InvoiceDate == "03/28/2021 1:30"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
