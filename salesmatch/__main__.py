@@ -69,6 +69,7 @@ def _jdbc(args) -> JdbcTarget | None:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments; returns the exit status."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"salesmatch-{args.job}").getOrCreate()
     if args.job == "nightly-batch":

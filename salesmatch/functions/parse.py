@@ -17,15 +17,18 @@ _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def strict_long(c: Column | str) -> Column:
+    """A 64-bit integer when the whole text is an optional sign and digits in range, else NULL."""
     t = col_of(c)
     return F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
 
 
 def strict_int(c: Column | str) -> Column:
+    """A 32-bit integer when the whole text is an optional sign and digits in range, else NULL."""
     t = col_of(c)
     return F.when(t.rlike(_INTEGER), t.try_cast("int"))
 
 
 def strict_double(c: Column | str) -> Column:
+    """A double when the whole text is a decimal number (optionally with an exponent), else NULL."""
     t = col_of(c)
     return F.when(t.rlike(_NUMBER), t.try_cast("double"))

@@ -21,6 +21,7 @@ PRICE_TYPE = "decimal(24,8)"
 
 
 def col_of(c: Column | str) -> Column:
+    """A column from a column or a column name."""
     return F.col(c) if isinstance(c, str) else c
 
 

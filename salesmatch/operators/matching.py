@@ -55,6 +55,7 @@ def _pairs(df: DataFrame, rule: str) -> DataFrame:
 
 
 def match_email(consumers: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pairs whose email hashes are equal; blank and NULL emails never match."""
     c = consumers.select("omni_id", F.col("email").alias("key")).where(
         F.col("key").isNotNull() & (F.col("key") != _BLANK_EMAIL_HASH)
     )
@@ -65,6 +66,7 @@ def match_email(consumers: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def match_name(consumers: DataFrame, partners: DataFrame) -> DataFrame:
+    """Pairs whose first and last names are both equal; blank and NULL names never match."""
     keep = _filled(F.col("first_name")) & _filled(F.col("last_name"))
     c = consumers.select("omni_id", "first_name", "last_name").where(keep)
     p = partners.select("partner_id", "first_name", "last_name").where(keep)

@@ -109,6 +109,7 @@ def flatten(partners: DataFrame) -> DataFrame:
 
 
 def normalize_name(partners: DataFrame) -> DataFrame:
+    """``partner_id``, ``first_name`` and ``last_name`` as name tokens."""
     p = _parsed(partners, "partner_id", F.col("name"), F.col("address"))
     return p.select(
         "partner_id",
@@ -118,6 +119,7 @@ def normalize_name(partners: DataFrame) -> DataFrame:
 
 
 def normalize_address(records: DataFrame) -> DataFrame:
+    """``partner_id`` and the normalised street, city, state and zip."""
     p = _parsed(records, "partner_id", F.col("name"), F.col("address"))
     return p.select(
         "partner_id",
@@ -129,6 +131,7 @@ def normalize_address(records: DataFrame) -> DataFrame:
 
 
 def normalize_phone(partners: DataFrame) -> DataFrame:
+    """``partner_id``, the raw ``phone`` and its digit form ``cell_phone``."""
     return partners.select(
         F.col("id").alias("partner_id"),
         F.col("phone_number").alias("phone"),

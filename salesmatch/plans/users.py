@@ -12,6 +12,7 @@ USER_PARTITIONS = ("category", "section")
 
 
 def path_properties(metadata_path: str, data_path: str) -> dict[str, str]:
+    """The two table properties that name where metadata and data files are written."""
     return {"write.metadata.path": metadata_path, "write.data.path": data_path}
 
 

@@ -158,14 +158,17 @@ def identity_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def identity_normalize_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner first and last names as lower-case letter tokens for name matching."""
     return normalize.normalize_name(_partners(spark, folder))
 
 
 def identity_normalize_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner street reduced to a-z0-9, trimmed lower-case city and state, 5-character zip."""
     return normalize.normalize_address(_partners(spark, folder))
 
 
 def identity_normalize_phone(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner phones reduced to digits for phone matching."""
     return normalize.normalize_phone(_partners(spark, folder))
 
 
@@ -179,18 +182,22 @@ def _one_sided(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def identity_match_email(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer and partner records whose trimmed emails hash alike."""
     return matching.match_email(*_one_sided(spark, folder))
 
 
 def identity_match_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer and partner records whose first and last names agree after normalisation."""
     return matching.match_name(*_one_sided(spark, folder))
 
 
 def identity_match_address(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer and partner records whose streets nest and whose city and state, or zip, agree."""
     return matching.match_address(*_one_sided(spark, folder))
 
 
 def identity_match_phone(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer and partner records where the consumer phone occurs in the partner's digit phone."""
     return matching.match_phone(*_one_sided(spark, folder))
 
 

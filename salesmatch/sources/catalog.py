@@ -65,6 +65,7 @@ def append_by_name(df: DataFrame, name: str) -> None:
 
 
 def set_properties(spark: SparkSession, name: str, properties: Mapping[str, str]) -> None:
+    """Set table properties; values are quoted, so paths with quotes are safe."""
     pairs = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items())
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
 
