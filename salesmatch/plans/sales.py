@@ -72,6 +72,26 @@ class JdbcTarget:
     properties: Mapping[str, str] = field(default_factory=dict)
 
 
+JDBC_CONF_PREFIX = "spark.salesmatch.jdbc."
+
+
+def jdbc_target_from_conf(spark: SparkSession) -> JdbcTarget | None:
+    """The daily-totals database target named in the session configuration, if any.
+
+    Keys under ``spark.salesmatch.jdbc.``: ``url`` (required), ``table``
+    (default ``daily_sale``), ``mode`` (default ``append``), and ``user``,
+    ``password`` and ``driver``, passed on as connection properties.
+    """
+    def get(key: str, default: str | None = None) -> str | None:
+        return spark.conf.get(JDBC_CONF_PREFIX + key, default)
+
+    url = get("url")
+    if not url:
+        return None
+    props = {k: v for k in ("user", "password", "driver") if (v := get(k))}
+    return JdbcTarget(url, get("table", "daily_sale"), get("mode", "append"), props)
+
+
 @dataclass
 class ReportOutputs:
     colour_totals_path: str

@@ -26,9 +26,9 @@ from salesmatch.operators.sales import (
     tag_colors,
     top_quantity,
 )
-from salesmatch.plans.sales import customer_ranking, store_clean_table
+from salesmatch.plans.sales import customer_ranking, jdbc_target_from_conf, store_clean_table
 from salesmatch.sources.tables import read_table, stream_source
-from salesmatch.sources.writers import save_bucketed_table, write_json_partitioned
+from salesmatch.sources.writers import save_bucketed_table, write_jdbc, write_json_partitioned
 from salesmatch.streaming.daily import run_daily_totals_stream
 
 # ---------------------------------------------------------------- DuckDB statements
@@ -165,8 +165,16 @@ def sales_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Units sold and revenue per invoice day, newest first."""
-    return daily_totals(_clean(spark, folder))
+    """Units sold and revenue per invoice day, newest first.
+
+    When the session names a database target (``spark.salesmatch.jdbc.url``
+    and friends), the rows are also written there, appending by default.
+    """
+    daily = daily_totals(_clean(spark, folder))
+    target = jdbc_target_from_conf(spark)
+    if target is not None:
+        write_jdbc(daily, target.url, target.table, target.mode, target.properties)
+    return daily
 
 
 def sales_daily_for_month(spark: SparkSession, folder: str, year: int = 2021, month: int = 11) -> DataFrame:

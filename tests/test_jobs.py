@@ -62,3 +62,18 @@ def test_identity_run_exports_every_stage(spark, scratch_dir):
     flat = "".join(open(os.path.join(exports.path("partner_flat"), f)).read()
                    for f in os.listdir(exports.path("partner_flat")) if f.endswith(".csv"))
     assert "TOWN " in flat
+
+
+def test_database_target_comes_from_session_settings(spark):
+    from salesmatch.plans.sales import jdbc_target_from_conf
+
+    assert jdbc_target_from_conf(spark) is None
+    spark.conf.set("spark.salesmatch.jdbc.url", "jdbc:postgresql://db:5432/products")
+    spark.conf.set("spark.salesmatch.jdbc.user", "etl")
+    try:
+        t = jdbc_target_from_conf(spark)
+        assert (t.url, t.table, t.mode, dict(t.properties)) == (
+            "jdbc:postgresql://db:5432/products", "daily_sale", "append", {"user": "etl"})
+    finally:
+        spark.conf.unset("spark.salesmatch.jdbc.url")
+        spark.conf.unset("spark.salesmatch.jdbc.user")
