@@ -126,6 +126,20 @@ ADDRESS_OVERLAP_SQL = _overlap_sql(_detail_sql(ADDRESS_PAIRS_SQL))
 SELF_ADDRESS_DETAIL_SQL = _detail_sql(
     _pairs_sql(CONSUMER_KEYS_SQL, _standardized_sql("consumer_records", "partner_id"), ["address"])
 )
+MATCH_CLUSTERS_SQL = f"""
+WITH RECURSIVE
+  links AS (SELECT DISTINCT 'c:' || omni_id AS a, 'p:' || partner_id AS b FROM ({ALL_RULE_PAIRS_SQL})),
+  edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+  reach(node, label) AS (
+    SELECT a, a FROM edges
+    UNION
+    SELECT e.b, r.label FROM reach r JOIN edges e ON r.node = e.a)
+SELECT CASE WHEN node LIKE 'c:%' THEN 'consumer' ELSE 'partner' END AS side,
+       substr(node, 3) AS record_id,
+       min(label) AS cluster_id
+FROM reach GROUP BY node
+"""
+
 UNMATCHED_CONSUMERS_SQL = f"""
 SELECT DISTINCT id AS omni_id FROM consumer_records
 WHERE id NOT IN (SELECT omni_id FROM ({ALL_RULE_PAIRS_SQL}))

@@ -39,6 +39,7 @@ CASES = [
     (identity.identity_self_match, identity.SELF_ADDRESS_DETAIL_SQL, False),
     (identity.identity_match_symmetric, identity.SYMMETRIC_PAIRS_SQL, False),
     (identity.identity_unmatched_consumers, identity.UNMATCHED_CONSUMERS_SQL, False),
+    (identity.identity_match_clusters, identity.MATCH_CLUSTERS_SQL, False),
     (tables.user_partitioned_export, tables.USERS_FROM_PARTITION_FOLDERS_SQL, False),
     (tables.user_table_migration, tables.USERS_FROM_PARTITION_FOLDERS_SQL, False),
     (tables.user_catalog_append, tables.USERS_AS_APPENDED_SQL, False),
