@@ -36,19 +36,24 @@ def user_partitioned_export(spark: SparkSession, folder: str) -> DataFrame:
     return export_partitioned(read_table(spark, folder, "user_accounts"), work_folder(spark, "user_parquet"))
 
 
-def user_table_migration(spark: SparkSession, folder: str) -> DataFrame:
-    """User files adopted into a new partitioned catalog table without being rewritten."""
+def _migrate(spark: SparkSession, folder: str, table: str) -> DataFrame:
     root = work_folder(spark, "user_migration")
     return migrate_users(
-        spark, read_table(spark, folder, "user_accounts"), MIGRATED_USERS_TABLE,
+        spark, read_table(spark, folder, "user_accounts"), table,
         source_path=f"{root}/data", metadata_path=f"{root}/metadata",
     )
 
 
+def user_table_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """User files adopted into a new partitioned catalog table (created or replaced) without being rewritten."""
+    return _migrate(spark, folder, MIGRATED_USERS_TABLE)
+
+
 def user_table_properties(spark: SparkSession, folder: str) -> DataFrame:
-    """Properties of the migrated users table, with its two path properties."""
-    user_table_migration(spark, folder)
-    return show_properties(spark, MIGRATED_USERS_TABLE)
+    """Properties of a freshly migrated users table, with its two path properties."""
+    table = unique_name("user_migrated")
+    _migrate(spark, folder, table)
+    return show_properties(spark, table)
 
 
 def user_catalog_append(spark: SparkSession, folder: str) -> DataFrame:
