@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from duck import assert_same
-from salesmatch.queries import identity, sales, tables
+from salesmatch.queries import identity, landing, sales, tables
 
 CASES = [
     (sales.sales_clean, sales.CLEAN_INVOICE_LINES_SQL, False),
@@ -40,6 +40,7 @@ CASES = [
     (identity.identity_match_symmetric, identity.SYMMETRIC_PAIRS_SQL, False),
     (identity.identity_unmatched_consumers, identity.UNMATCHED_CONSUMERS_SQL, False),
     (identity.identity_match_clusters, identity.MATCH_CLUSTERS_SQL, False),
+    (landing.invoice_csv_bad_lines, landing.BAD_INVOICE_CSV_LINES_SQL, False),
     (tables.user_partitioned_export, tables.USERS_FROM_PARTITION_FOLDERS_SQL, False),
     (tables.user_table_migration, tables.USERS_FROM_PARTITION_FOLDERS_SQL, False),
     (tables.user_catalog_append, tables.USERS_AS_APPENDED_SQL, False),
