@@ -56,31 +56,44 @@ def rank_lines(lines: DataFrame, group_col: str = "CustomerID", value_col: str =
     return join_sized(lines, ranks, [group_col, value_col])
 
 
+# Day key of lines without a time: below every day number, so those lines come first.
+_NO_TIME_DAY = -(1 << 62)
+
+
 def running_max_by_time(lines: DataFrame, group_col: str = "CustomerID", time_col: str = "InvoiceDate",
                         value_col: str = "Quantity", out_col: str = "runningMaxQuantity") -> DataFrame:
     """The group's largest value at or before each line's time.
 
     Lines at the same time share one value; lines with a NULL time come
     first, so for them it is the maximum over the group's NULL-time lines.
+
+    The lines are reduced to one row per (group, time).  One shuffle by
+    (group, day) then gives both the running maximum inside each day and
+    each day's maximum; the maxima of earlier days come from a window over
+    the small per-day table.  The day key is never NULL (lines without a
+    time get a key below every day), so the joins use plain equality and
+    keep the (group, day) partitioning.
     """
-    per_time = lines.groupBy(group_col, time_col).agg(F.max(value_col).alias("time_max"))
-    per_time = per_time.withColumn("day", F.to_date(time_col))
-    per_day = per_time.groupBy(group_col, "day").agg(F.max("time_max").alias("day_max"))
-    earlier_days = Window.partitionBy(group_col).orderBy(F.col("day").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
+    t = F.col(time_col)
+    day = F.when(t.isNull(), F.lit(_NO_TIME_DAY)).otherwise(F.unix_date(F.to_date(t)).cast("long"))
+    per_time = lines.groupBy(group_col, time_col).agg(F.max(value_col).alias("time_max")).withColumn("day", day)
+    same_day = Window.partitionBy(group_col, "day")
+    in_day = per_time.select(
+        group_col, time_col, "day",
+        F.max("time_max").over(
+            same_day.orderBy(F.col(time_col).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ).alias("in_day"),
+        F.max("time_max").over(same_day).alias("day_max"),
     )
-    day_prefix = per_day.select(
+    earlier_days = Window.partitionBy(group_col).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    day_prefix = in_day.select(group_col, "day", "day_max").distinct().select(
         F.col(group_col).alias("prefix_group"),
         F.col("day").alias("prefix_day"),
         F.max("day_max").over(earlier_days).alias("before_day"),
     )
-    within_day = Window.partitionBy(group_col, "day").orderBy(F.col(time_col).asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    in_day = per_time.select(group_col, time_col, "day", F.max("time_max").over(within_day).alias("in_day"))
-    # The NULL-time lines form their own day, so the day key is compared NULL-safely.
-    day_cond = (F.col(group_col) == F.col("prefix_group")) & F.col("day").eqNullSafe(F.col("prefix_day"))
-    running = in_day.join(day_prefix, day_cond).select(
+    running = in_day.join(
+        day_prefix, (F.col(group_col) == F.col("prefix_group")) & (F.col("day") == F.col("prefix_day"))
+    ).select(
         F.col(group_col).alias("run_group"),
         F.col(time_col).alias("run_time"),
         F.greatest("in_day", "before_day").alias(out_col),

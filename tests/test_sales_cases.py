@@ -1,4 +1,4 @@
-"""Hand-built cases for cleaning, daily totals, colour tags and ranking."""
+"""Hand-built cases for cleaning, daily totals, colour tags and ranking; the invoice lines are made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Writers and catalog tables: partitioned round trips, adoption in place, append by name."""
+"""Writers and catalog tables: partitioned round trips, adoption in place, append by name (users made up for the tests)."""
 
 from __future__ import annotations
 
