@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmatch.operators.cleaning import clean_invoice_lines
 from salesmatch.operators.ranking import rank_lines
@@ -37,6 +38,16 @@ def store_clean_table(clean: DataFrame, name: str, path: str) -> DataFrame:
     return clean.sparkSession.table(name)
 
 
+def month_daily_totals(spark: SparkSession, table: str, year: int, month: int) -> DataFrame:
+    """Daily totals of one month from the stored cleaned table.
+
+    The filter on the partition columns is resolved against the catalog's
+    partition list, so only that month's day folders are listed and read.
+    """
+    stored = spark.table(table)
+    return daily_totals(stored.where((F.col("invoiceYear") == year) & (F.col("invoiceMonth") == month)))
+
+
 def read_stored_for_reports(spark: SparkSession, path: str) -> DataFrame:
     """The stored cleaned table read by path, for reports that scan all of it.
 

@@ -26,7 +26,7 @@ from salesmatch.operators.sales import (
     tag_colors,
     top_quantity,
 )
-from salesmatch.plans.sales import customer_ranking, jdbc_target_from_conf, store_clean_table
+from salesmatch.plans.sales import customer_ranking, jdbc_target_from_conf, month_daily_totals, store_clean_table
 from salesmatch.sources.tables import read_table, stream_source
 from salesmatch.sources.writers import save_bucketed_table, write_jdbc, write_json_partitioned
 from salesmatch.streaming.daily import run_daily_totals_stream
@@ -180,12 +180,12 @@ def sales_daily(spark: SparkSession, folder: str) -> DataFrame:
 def sales_daily_for_month(spark: SparkSession, folder: str, year: int = 2021, month: int = 11) -> DataFrame:
     """Daily totals of one month, read from the stored date-partitioned table.
 
-    The filter on the partition columns prunes the scan to the month's folders.
+    The query first stores the cleaned lines so that it stands alone; a
+    scheduled report reads the table the nightly batch stores with
+    ``plans.sales.month_daily_totals`` directly.
     """
-    path = work_folder(spark, "retail_cleaned_by_day")
-    stored = store_clean_table(_clean(spark, folder), "retail_cleaned_by_day", path)
-    month_lines = stored.where((F.col("invoiceYear") == year) & (F.col("invoiceMonth") == month))
-    return daily_totals(month_lines)
+    store_clean_table(_clean(spark, folder), "retail_cleaned_by_day", work_folder(spark, "retail_cleaned_by_day"))
+    return month_daily_totals(spark, "retail_cleaned_by_day", year, month)
 
 
 def sales_by_country_color(spark: SparkSession, folder: str) -> DataFrame:
