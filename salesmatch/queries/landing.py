@@ -65,11 +65,13 @@ WHERE n_fields <> 8
 def invoice_csv_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines with missing, extra or unreadable fields, written to a quarantine folder.
 
-    The good lines are parsed into typed rows; the bad ones keep their
-    file name and line number.  Returns the quarantined lines as read back.
+    The good lines are passed on as typed rows (with their file name and
+    line number) to a staging folder; the bad ones keep their file name,
+    line number and text.  Returns the quarantined lines as read back.
     """
     lines = read_table(spark, folder, "invoice_csv")
-    _, bad = split_bad_lines(lines)
+    good, bad = split_bad_lines(lines)
+    good.write.mode("overwrite").parquet(work_folder(spark, "invoice_typed"))
     quarantine = work_folder(spark, "invoice_quarantine")
     bad.write.mode("overwrite").parquet(quarantine)
     return spark.read.parquet(quarantine)
