@@ -91,14 +91,20 @@ def features(clean: DataFrame) -> DataFrame:
 def newest_first(clean: DataFrame) -> DataFrame:
     """Invoice number and stock code of every line, newest invoice day first.
 
-    Invoice number and stock code break ties inside a day, which also lets
-    the range partitioner of the global sort split one busy day over tasks.
+    Invoice number and stock code break ties inside a day, and a per-row id
+    breaks the remaining ties, so the range partitioner of the global sort
+    can split a busy day, or a flood of identical lines, over many tasks.
+    The id comes from the scan (partition and position), so a retried task
+    reproduces it.
     """
-    return clean.select(*DATE_PARTS, "InvoiceNo", "StockCode").orderBy(
+    keyed = clean.select(*DATE_PARTS, "InvoiceNo", "StockCode", F.monotonically_increasing_id().alias("row_id"))
+    ordered = keyed.orderBy(
         *[F.col(c).desc_nulls_last() for c in DATE_PARTS],
         F.col("InvoiceNo").asc_nulls_first(),
         F.col("StockCode").asc_nulls_first(),
+        F.col("row_id"),
     )
+    return ordered.drop("row_id")
 
 
 # Tie-break order after the quantity for the largest-quantity report.

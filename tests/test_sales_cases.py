@@ -162,3 +162,21 @@ def test_ranking_time_ignores_session_zone(spark):
         assert customer_ranking(df).collect()[0].InvoiceDate == "03/28/2021 1:30"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_newest_first_spreads_identical_lines_over_tasks(spark):
+    from salesmatch.operators.sales import newest_first
+
+    # A third of the lines are one repeated line; the others are spread over two days.
+    same = (1, "A", "d", 1, T0, "1", 1.0, "UK")
+    rows = [same] * 300 + [(i, "B", "d", 1, T1 if i % 2 else T0, "1", 1.0, "UK") for i in range(600)]
+    df = newest_first(clean_invoice_lines(lines(spark, rows)).repartition(6))
+    # Small inputs are coalesced into one task at run time; look at the range partitioning itself.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = df.rdd.glom().map(len).collect()
+        got = [(r.invoiceDay, r.InvoiceNo) for r in df.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 900 and max(sizes) < 300
+    assert got == sorted(got, key=lambda x: (-x[0], x[1]))
