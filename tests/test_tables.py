@@ -97,3 +97,16 @@ def test_clean_table_layout(spark, sf_small, scratch_dir):
 def test_row_count_and_columns(spark, sf_small):
     row = row_count_and_columns(read_table(spark, sf_small, "consumer_records")).collect()[0]
     assert row.columns == ["id", "phone_number", "name", "address", "email"] and row.row_count > 0
+
+
+def test_partitioned_json_round_trip(spark, scratch_dir):
+    from salesmatch.sources.writers import write_json_partitioned
+
+    rows = [(1, "A", None, "France"), (2, "B", 2.5, "United Kingdom"), (3, None, 1.0, "United Kingdom")]
+    df = spark.createDataFrame(rows, "InvoiceNo bigint, StockCode string, CustomerID double, country string")
+    path = os.path.join(scratch_dir, "json")
+    write_json_partitioned(df, path, ["country"])
+    assert sorted(d for d in os.listdir(path) if d.startswith("country=")) == ["country=France", "country=United Kingdom"]
+    # JSON leaves NULL fields out, so the data is read back with the schema.
+    back = spark.read.schema(df.schema).json(path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
