@@ -18,3 +18,15 @@ def test_identity_run_from_command_line(spark, scratch_dir):
     assert main(["identity-run", "--consumers", consumers, "--partners", partners, "--out", out,
                  "--rules", "address,email"]) == 0
     assert os.path.isdir(os.path.join(out, "overlap"))
+
+
+def test_nightly_batch_from_command_line(spark, scratch_dir):
+    from test_sources import LINES, land
+
+    landing = os.path.join(scratch_dir, "landing")
+    land(landing, "batch-1.csv", LINES)
+    out = os.path.join(scratch_dir, "reports")
+    assert main(["nightly-batch", "--landing", landing, "--table", "cli_clean", "--table-path",
+                 os.path.join(scratch_dir, "clean"), "--out", out, "--ranking-table", "cli_ranking"]) == 0
+    assert sorted(os.listdir(out)) == ["cli_ranking", "country_color_totals", "retail_features"]
+    assert spark.table("cli_clean").count() == len([line for line in LINES if line])
