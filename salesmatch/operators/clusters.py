@@ -35,7 +35,8 @@ def _large_star(e: DataFrame) -> DataFrame:
         e.select(F.col("v").alias("x"), F.col("u").alias("y"))
     )
     low = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-    return _oriented(both.where(F.col("y") > F.col("x")).join(low, "x").select(F.col("y").alias("u"), F.col("m").alias("v")))
+    linked = both.where(F.col("y") > F.col("x")).join(low, "x")
+    return _oriented(linked.select(F.col("y").alias("u"), F.col("m").alias("v")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:

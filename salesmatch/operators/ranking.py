@@ -76,7 +76,8 @@ def running_max_by_time(lines: DataFrame, group_col: str = "CustomerID", time_co
     """
     t = F.col(time_col)
     day = F.when(t.isNull(), F.lit(_NO_TIME_DAY)).otherwise(F.unix_date(F.to_date(t)).cast("long"))
-    per_time = lines.groupBy(group_col, time_col).agg(F.max(value_col).alias("time_max")).withColumn("day", day)
+    per_time = lines.groupBy(group_col, time_col).agg(F.max(value_col).alias("time_max"))
+    per_time = per_time.withColumn("day", day)
     same_day = Window.partitionBy(group_col, "day")
     in_day = per_time.select(
         group_col, time_col, "day",

@@ -45,7 +45,8 @@ FROM partner_records
 
 def _phone_digits_sql(ph: str) -> str:
     return (f"CASE WHEN length({ph}) = 10 AND NOT regexp_matches({ph}, '[^0-9]') THEN {ph} "
-            f"ELSE coalesce(regexp_replace(nullif(regexp_extract({ph}, '[0-9]{{3}}[-.)][0-9]{{3}}[-.][0-9]{{4}}'), ''), "
+            f"ELSE coalesce(regexp_replace("
+            f"nullif(regexp_extract({ph}, '[0-9]{{3}}[-.)][0-9]{{3}}[-.][0-9]{{4}}'), ''), "
             f"'[^0-9]', '', 'g'), regexp_replace({ph}, '[^0-9]', '', 'g')) END")
 
 
@@ -89,7 +90,8 @@ FROM consumer_records
 def _rule_sql(consumers: str, partners: str, rule: str) -> str:
     cond = {
         "email": "c.email = p.email AND c.email <> sha256('')",
-        "name": "c.first_name = p.first_name AND c.last_name = p.last_name AND c.first_name <> '' AND c.last_name <> ''",
+        "name": "c.first_name = p.first_name AND c.last_name = p.last_name "
+                "AND c.first_name <> '' AND c.last_name <> ''",
         "address": "c.address1 <> '' AND contains(p.address1, c.address1) "
                    "AND ((c.city = p.city AND c.state = p.state) OR c.zip = p.zip)",
         "phone": "trim(c.cell_phone) <> '' AND p.cell_phone <> '' AND contains(p.cell_phone, c.cell_phone)",
