@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from salesmatch.config import cut_lineage
 
-MAX_ROUNDS = 64
-
 
 def _oriented(edges: DataFrame) -> DataFrame:
     """Edges as (u, v) with u > v, no self loops, no repeats."""
@@ -55,18 +53,22 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int | None = None) -> DataFrame:
     """One row per node of ``edges``: ``node`` and ``component``, the smallest node of its component.
 
-    Node names are compared as strings (code-point order).
+    Node names are compared as strings (code-point order).  Rounds repeat
+    until every component is a star; ``max_rounds`` optionally turns a run
+    that needs more rounds into an error instead.
     """
     e = cut_lineage(_oriented(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))))
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
         e = cut_lineage(_small_star(_large_star(e)))
+        rounds += 1
         if _is_star_forest(e):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
     labels = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(labels, "node", "left").select(
