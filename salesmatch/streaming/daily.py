@@ -24,15 +24,24 @@ from salesmatch.operators.sales import daily_aggregate, daily_rows
 from salesmatch.operators.upsert import merge_by_key
 from salesmatch.schemas import INVOICE_LINES
 
+# The running state holds one row per calendar day, so a few state partitions suffice at any volume;
+# the input is pre-aggregated per task before it reaches them.
+STATE_PARTITIONS = 8
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def start_daily_totals_stream(spark: SparkSession, source: str, result_table: str, result_root: str,
                               checkpoint: str, max_files_per_trigger: int | None = None,
-                              available_now: bool = True, file_glob: str | None = None) -> StreamingQuery:
+                              available_now: bool = True, file_glob: str | None = None,
+                              state_partitions: int | None = STATE_PARTITIONS) -> StreamingQuery:
     """Start the stream from the Parquet files in the folder ``source`` into ``result_table``.
 
     ``file_glob`` limits the files read to names matching it.  With
     ``available_now`` the query consumes every file present and stops;
-    otherwise it keeps polling for new files.
+    otherwise it keeps polling for new files.  ``state_partitions`` sets
+    the number of state partitions of a new query (a restarted query keeps
+    the number in its checkpoint); ``None`` keeps the session's shuffle
+    partition count.
     """
     reader = spark.readStream.schema(INVOICE_LINES)
     if file_glob:
@@ -47,7 +56,15 @@ def start_daily_totals_stream(spark: SparkSession, source: str, result_table: st
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    # The query copies the session's settings when it starts, so the caller's value is restored at once.
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
 
 
 def run_daily_totals_stream(spark: SparkSession, source: str, result_table: str, result_root: str,
