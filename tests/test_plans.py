@@ -51,3 +51,29 @@ def test_reports_on_stored_table_are_not_limited_to_bucket_count(spark, sf_small
     store_clean_table(clean_invoice_lines(read_table(spark, sf_small, "invoice_lines")), "stored_for_reports", path)
     text = plan_text(country_color_totals(read_stored_for_reports(spark, path)))
     assert "Bucketed: true" not in text and "partial_sum" in text
+
+
+def test_broadcast_only_under_the_checked_row_bound(spark):
+    from pyspark.sql import functions as F
+
+    from salesmatch.operators.joins import join_sized
+
+    big = spark.range(1000).select((F.col("id") % 10).alias("k"), F.col("id"))
+    small = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    joined = join_sized(big, small, ["k"], max_rows=10)
+    assert "BroadcastExchange" in plan_text(joined) and joined.count() == 1000
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        over = join_sized(big, small, ["k"], max_rows=9)
+        assert "BroadcastExchange" not in plan_text(over) and over.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lineage_cuts_live_under_the_checkpoint_folder(spark):
+    from salesmatch.config import cut_lineage, shared_root
+
+    df = cut_lineage(spark.range(5))
+    files = df.inputFiles()
+    root = shared_root(spark).replace("file:", "")
+    assert files and all(root in f for f in files) and df.count() == 5
