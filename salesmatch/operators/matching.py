@@ -175,7 +175,8 @@ def match_detail(pairs: DataFrame, labels: Iterable[str] = RULES) -> DataFrame:
 
     Counts per label are summed with map-side partial aggregation and the
     text is rebuilt from the counts, so no group's rows are ever gathered
-    into one list.
+    into one list.  ``labels`` must name every match type the pairs hold
+    (the rule names by default); other types are not listed.
     """
     labels = sorted(labels)
     counts = pairs.groupBy("omni_id", "partner_id").agg(
