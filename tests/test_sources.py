@@ -78,3 +78,19 @@ def test_lines_and_files_parse_alike(spark, scratch_dir):
     from_lines = parsed.drop("file_name", "line_no", "line", "bad")
     assert from_lines.exceptAll(read_invoice_csv(spark, scratch_dir)).count() == 0
     assert read_invoice_csv(spark, scratch_dir).exceptAll(from_lines).count() == 0
+
+
+def test_strict_number_parsers(spark):
+    from salesmatch.functions.parse import strict_double, strict_int, strict_long
+
+    texts = ["12", "+12", "-0", " 12", "12 ", "6.0", "9999999999", "99999999999999999999", "1e3", ".5", "NaN", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: (r.i, r.l, r.d) for r in df.select("t", strict_int("t").alias("i"), strict_long("t").alias("l"),
+                                                    strict_double("t").alias("d")).collect()}
+    assert got["12"] == (12, 12, 12.0) and got["+12"] == (12, 12, 12.0) and got["-0"] == (0, 0, 0.0)
+    assert got[" 12"] == (None, None, None) and got["12 "] == (None, None, None)
+    assert got["6.0"] == (None, None, 6.0)
+    assert got["9999999999"] == (None, 9999999999, 9999999999.0)
+    assert got["99999999999999999999"][:2] == (None, None)
+    assert got["1e3"] == (None, None, 1000.0) and got[".5"] == (None, None, 0.5)
+    assert got["NaN"] == (None, None, None) and got[""] == (None, None, None) and got[None] == (None, None, None)
