@@ -180,3 +180,11 @@ def test_newest_first_spreads_identical_lines_over_tasks(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 900 and max(sizes) < 300
     assert got == sorted(got, key=lambda x: (-x[0], x[1]))
+
+
+def test_colour_palette_is_a_parameter(spark):
+    df = clean_invoice_lines(lines(spark, [(1, "A", "SPRING PINK AND RED", 1, T0, "1", 1.0, "UK"),
+                                           (2, "A", "PINKISH", 1, T0, "1", 1.0, "UK"),
+                                           (3, "A", "BLACK", 1, T0, "1", 1.0, "UK")]))
+    got = sorted((r.InvoiceNo, r.product_color) for r in tag_colors(df, ("RED", "PINK")).collect())
+    assert got == [(1, "PINK"), (2, "PINK"), (3, "NOCOLOR")]
