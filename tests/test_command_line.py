@@ -30,3 +30,19 @@ def test_nightly_batch_from_command_line(spark, scratch_dir):
                  os.path.join(scratch_dir, "clean"), "--out", out, "--ranking-table", "cli_ranking"]) == 0
     assert sorted(os.listdir(out)) == ["cli_ranking", "country_color_totals", "retail_features"]
     assert spark.table("cli_clean").count() == len([line for line in LINES if line])
+
+
+def test_daily_stream_from_command_line(spark, sf_small, scratch_dir):
+    from salesmatch.operators.cleaning import clean_invoice_lines
+    from salesmatch.operators.sales import daily_totals
+    from salesmatch.sources.tables import read_table
+
+    lines = read_table(spark, sf_small, "invoice_lines")
+    source = os.path.join(scratch_dir, "arriving")
+    lines.repartition(2).write.parquet(source)
+    assert main(["daily-stream", "--source", source, "--table", "cli_daily_stream",
+                 "--root", os.path.join(scratch_dir, "stream")]) == 0
+    spark.catalog.refreshTable("cli_daily_stream")
+    got = spark.table("cli_daily_stream").select("invoice_date", "items_sold", "gross_profit")
+    want = daily_totals(clean_invoice_lines(lines))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
