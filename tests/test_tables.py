@@ -110,3 +110,15 @@ def test_partitioned_json_round_trip(spark, scratch_dir):
     # JSON leaves NULL fields out, so the data is read back with the schema.
     back = spark.read.schema(df.schema).json(path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_properties_with_quotes_and_repeated_appends(spark, scratch_dir):
+    from salesmatch.sources.catalog import append_by_name, create_table, set_properties
+
+    create_table(spark, "users_props_test", USERS, location=os.path.join(scratch_dir, "t"))
+    set_properties(spark, "users_props_test", {"note": "it's here", "write.data.path": "/a/b"})
+    props = {r.key: r.value for r in show_properties(spark, "users_props_test").collect()}
+    assert props["note"] == "it's here" and props["write.data.path"] == "/a/b"
+    append_by_name(users(spark).select("section", "id", "email", "category", "name"), "users_props_test")
+    append_by_name(users(spark), "users_props_test")
+    assert spark.table("users_props_test").count() == 2 * len(USER_ROWS)
