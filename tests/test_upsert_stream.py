@@ -78,3 +78,30 @@ def test_stream_query_reads_a_table_stored_as_a_directory(spark, sf_small, scrat
     got = sales_daily_stream(spark, scratch_dir)
     want = daily_totals(clean_invoice_lines(lines))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_stream_survives_a_crash_inside_a_batch(spark, sf_small, scratch_dir, monkeypatch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    import salesmatch.streaming.daily as daily_stream
+
+    lines = read_table(spark, sf_small, "invoice_lines")
+    source = os.path.join(scratch_dir, "arriving")
+    lines.repartition(3).write.parquet(source)
+    ckpt, root = os.path.join(scratch_dir, "ckpt"), os.path.join(scratch_dir, "result")
+    real_merge, calls = daily_stream.merge_by_key, []
+
+    def failing_merge(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped while merging the second batch")
+        return real_merge(*args, **kwargs)
+
+    monkeypatch.setattr(daily_stream, "merge_by_key", failing_merge)
+    with pytest.raises((StreamingQueryException, RuntimeError)):
+        run_daily_totals_stream(spark, source, "daily_crash_test", root, ckpt, max_files_per_trigger=1)
+    monkeypatch.setattr(daily_stream, "merge_by_key", real_merge)
+    got = run_daily_totals_stream(spark, source, "daily_crash_test", root, ckpt, max_files_per_trigger=1)
+    want = daily_totals(clean_invoice_lines(lines))
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
