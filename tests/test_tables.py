@@ -122,3 +122,11 @@ def test_properties_with_quotes_and_repeated_appends(spark, scratch_dir):
     append_by_name(users(spark).select("section", "id", "email", "category", "name"), "users_props_test")
     append_by_name(users(spark), "users_props_test")
     assert spark.table("users_props_test").count() == 2 * len(USER_ROWS)
+
+
+def test_stored_clean_table_is_overwritten_on_rerun(spark, sf_small, scratch_dir):
+    clean = clean_invoice_lines(read_table(spark, sf_small, "invoice_lines"))
+    first = store_clean_table(clean, "retail_rerun_test", os.path.join(scratch_dir, "run1"))
+    n = first.count()
+    second = store_clean_table(clean, "retail_rerun_test", os.path.join(scratch_dir, "run2"))
+    assert second.count() == n == clean.count()
