@@ -46,21 +46,24 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    # Converged when no node is both a leaf (u) and a centre (v).
-    centres = e.select(F.col("v").alias("n")).distinct()
-    leaves = e.select(F.col("u").alias("n")).distinct()
-    return centres.join(leaves, "n", "left_semi").isEmpty()
+    # Converged when every leaf (u) has exactly one centre (v) and no centre is itself a leaf.
+    ends = e.select(F.col("u").alias("n"), F.lit(1).alias("as_leaf"), F.lit(0).alias("as_centre")).unionByName(
+        e.select(F.col("v").alias("n"), F.lit(0).alias("as_leaf"), F.lit(1).alias("as_centre"))
+    )
+    seen = ends.groupBy("n").agg(F.sum("as_leaf").alias("leaf"), F.max("as_centre").alias("centre"))
+    return seen.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))).isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int | None = None) -> DataFrame:
     """One row per node of ``edges``: ``node`` and ``component``, the smallest node of its component.
 
-    Node names are compared as strings (code-point order).  Rounds repeat
-    until every component is a star; ``max_rounds`` optionally turns a run
+    Nodes may have any type that Spark orders; text is ordered by code points.
+    Rounds repeat until every component is a star; ``max_rounds`` optionally turns a run
     that needs more rounds into an error instead.
     """
-    e = cut_lineage(_oriented(edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))))
+    edges = cut_lineage(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct())
+    e = _oriented(edges)
     rounds = 0
     while True:
         e = cut_lineage(_small_star(_large_star(e)))
@@ -69,7 +72,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    nodes = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
+    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
     labels = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return nodes.join(labels, "node", "left").select(
         "node", F.coalesce(F.col("component"), F.col("node")).alias("component")

@@ -51,3 +51,22 @@ def test_hub_holding_a_third_of_the_edges(spark):
     got = {r.node: r.component for r in connected_components(
         spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert got == union_find(edges)
+
+
+def test_node_between_two_centres(spark):
+    edges = [("c1", "p1"), ("c3", "p1"), ("c2", "p2"), ("c3", "p2")]
+    got = connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert {r.node: r.component for r in got} == dict.fromkeys(["c1", "c2", "c3", "p1", "p2"], "c1")
+    assert len(got) == 5
+
+
+def test_many_small_graphs(spark):
+    # Disjoint random graphs of 4 to 8 nodes, solved together; numbers as nodes.
+    rng = random.Random(3)
+    edges = []
+    for g in range(400):
+        n = rng.randrange(4, 9)
+        edges += [(100 * g + rng.randrange(n), 100 * g + rng.randrange(n)) for _ in range(rng.randrange(2, 10))]
+    got = connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
+    assert len(got) == len({r.node for r in got})
+    assert {r.node: r.component for r in got} == union_find(edges)
