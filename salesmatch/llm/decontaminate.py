@@ -25,28 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmatch.config import cut_lineage
-from salesmatch.llm.words import LETTERS_AND_DIGITS, sequence_hashes, spans, text_of_each, words_of
+from salesmatch.llm.words import LETTERS_AND_DIGITS, bit_filter, may_hold, sequence_hashes, spans, text_of_each, words_of
 
 WINDOW = 10
 SHINGLE_WORDS = 3
-#: Size of the filters sent to every task: one megabyte, whatever the number of items.
-FILTER_BITS = 23
-
-
-def _bit_filter(values: DataFrame) -> np.ndarray:
-    """Bits set at the hashes in the only column of ``values``; at most ``2 ** (FILTER_BITS - 6)`` rows are collected."""
-    place = F.col(values.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1).alias("place")
-    bits = values.select(place).select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, int(place & 63))").alias("bit"))
-    rows = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for word, bit in rows:
-        out[word] = bit
-    return out.view(np.uint64)
-
-
-def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    low = hashes & np.uint64((1 << FILTER_BITS) - 1)
-    return (bits[low >> np.uint64(6)] >> (low & np.uint64(63))) & np.uint64(1) > 0
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
@@ -77,7 +59,7 @@ def _shingles(words: np.ndarray, of: np.ndarray, widths: list[int], bits: np.nda
     """Per width the places and hashes of shingles inside one text that the filter may hold."""
     for width in widths:
         hashes = sequence_hashes(words, width)
-        at = np.flatnonzero(_may_hold(bits, hashes))
+        at = np.flatnonzero(may_hold(bits, hashes))
         at = at[of[at] == of[at + width - 1]]
         yield width, at, hashes[at]
 
@@ -150,7 +132,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     windows = cut_lineage(_item_windows(items, window), "item_windows")
     shingles = windows.select(F.explode("shingles").alias("shingle"), F.size("words").alias("size"))
     widths = sorted({min(SHINGLE_WORDS, r[0]) for r in shingles.select("size").distinct().collect()}) or [SHINGLE_WORDS]
-    counts = _frequencies(docs, widths, _bit_filter(shingles.select("shingle")))
+    counts = _frequencies(docs, widths, bit_filter(shingles.select("shingle")))
 
     each = windows.groupBy("words").agg(F.collect_set("item_id").alias("items"), F.first("shingles").alias("shingles"))
     each = each.select("words", "items", F.size("shingles").alias("n_shingles"), F.posexplode("shingles").alias("offset", "shingle"))
@@ -160,7 +142,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW)
     keys = cut_lineage(rarest.where("n_found = n_shingles").select(
         "words", "items", F.col("rarest.shingle").alias("shingle"), F.col("rarest.offset").alias("offset")), "window_keys")
 
-    found = _places(docs, window, widths, _bit_filter(keys.select("shingle")))
+    found = _places(docs, window, widths, bit_filter(keys.select("shingle")))
     found = cut_lineage(found.withColumn("row", F.monotonically_increasing_id()), "shingle_places")
     places = found.select("row", F.explode("places").alias("at")).select("row", "at.*")
     start = F.col("before") - F.col("offset")

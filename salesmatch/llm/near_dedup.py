@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmatch.config import cut_lineage
-from salesmatch.llm.words import NON_SPACE, mix, sequence_hashes, text_of_each, words_of
+from salesmatch.llm.words import NON_SPACE, bit_filter, may_hold, mix, sequence_hashes, text_of_each, words_of
 from salesmatch.operators.clusters import connected_components
 
 SHINGLE_WORDS = 5
@@ -110,10 +110,15 @@ def signatures(docs: DataFrame, bands: int) -> DataFrame:
 
 
 def _stored_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The shingle sets of the documents in ``ids``, as ``(id, shingles)``."""
+    """The shingle sets of at least the documents in ``ids``, as ``(id, shingles)``.
+
+    A bit filter leaves out most others, so that texts need not be shuffled to meet the ids.
+    """
+    bits = bit_filter(ids.select(F.xxhash64("id").alias("place")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(bits, batch.column(2).to_numpy().view(np.uint64))))
             for first, sizes, shingles in shingle_sets(batch.column(1)):
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -121,8 +126,8 @@ def _stored_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                     ["id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    wanted = docs.select("doc_id", "text").join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    return cut_lineage(wanted.mapInArrow(collect, f"id {kind}, shingles array<bigint>").dropDuplicates(["id"]), "shingle_sets")
+    texts = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id"))
+    return cut_lineage(texts.mapInArrow(collect, f"id {kind}, shingles array<bigint>"), "shingle_sets")
 
 
 def _alike(overlap: Column, sizes: Column, percent: int) -> Column:
@@ -160,11 +165,23 @@ def _remaining_pairs(open_members: DataFrame, sets: DataFrame, percent: int) ->
     main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                     F.min("low").alias("low"), F.count("*").alias("n_parts")).where("n_parts > 1")
     apart = members.join(main, "key").where("component != main and reach >= low")
-    x = apart.select("key", *[F.col(c).alias(f"x_{c}") for c in ("id", "size", "most", "component")])
-    y = members.select("key", *[F.col(c).alias(f"y_{c}") for c in ("id", "size", "most", "component")])
-    possible = _alike(F.least("x_most", "y_most"), F.col("x_size") + F.col("y_size"), percent)
-    return x.join(y, "key").where((F.col("x_component") != F.col("y_component")) & possible).select(
-        *_pair("x_id", "y_id")).distinct()
+
+    # Against the main component, only shingles that one of its members holds can be shared.
+    sides = apart.select("id", "main").distinct()
+    parts_of = members.select("id", F.col("component").alias("main")).distinct().join(sides.select("main").distinct(), "main", "left_semi")
+    in_main = held.join(parts_of, "id").select("main", "shingle").distinct()
+    common = sides.join(held, "id").join(in_main, ["main", "shingle"]).groupBy("id", "main").agg(F.count("*").alias("with_main"))
+    apart = cut_lineage(apart.join(common, ["id", "main"], "left").fillna(0, ["with_main"]), "members_apart")
+
+    def pairs(x: DataFrame, most: str, y: DataFrame) -> DataFrame:
+        x = x.select("key", *[F.col(c).alias(f"x_{c}") for c in ("id", "size", "component")], F.col(most).alias("x_most"))
+        y = y.select("key", *[F.col(c).alias(f"y_{c}") for c in ("id", "size", "most", "component")])
+        possible = _alike(F.least("x_most", "y_most"), F.col("x_size") + F.col("y_size"), percent)
+        return x.join(y, "key").where((F.col("x_component") != F.col("y_component")) & possible).select(*_pair("x_id", "y_id"))
+
+    near_main = apart.where(F.floor(F.col("with_main") * (100 + percent) / percent) - F.col("size") >= F.col("low"))
+    of_main = members.join(main, "key").where("component = main")
+    return pairs(near_main, "with_main", of_main).unionByName(pairs(apart, "most", apart)).distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -170,3 +170,24 @@ _TO_WORDS = bytes(_LOWER_CASE[b] if LETTERS_AND_DIGITS[b] else 0x20 for b in ran
 def words_in(text: str | None) -> list[bytes]:
     """The words of one text: runs of letters, digits and non-ASCII characters, A-Z in lower case."""
     return (text or "").encode().translate(_TO_WORDS).split()
+
+
+#: Size of the filters sent to every task: one megabyte, whatever the number of values.
+FILTER_BITS = 23
+
+
+def bit_filter(values: DataFrame) -> np.ndarray:
+    """Bits set at the hashes in the only column of ``values``; at most ``2 ** (FILTER_BITS - 6)`` rows are collected."""
+    place = F.col(values.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1).alias("place")
+    bits = values.select(place).select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, int(place & 63))").alias("bit"))
+    rows = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect()
+    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    for word, bit in rows:
+        out[word] = bit
+    return out.view(np.uint64)
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among the filter's values; never false for one that is."""
+    low = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    return (bits[low >> np.uint64(6)] >> (low & np.uint64(63))) & np.uint64(1) > 0
