@@ -20,9 +20,9 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and work tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  If it is unset the
-    session is taken to be local: a fresh folder is made and registered as
-    the checkpoint directory so that ``DataFrame.checkpoint`` works.
+    Reads ``spark.checkpoint.dir`` from the session.  If it is unset, a local
+    session gets a fresh folder, registered as the checkpoint directory so that
+    ``DataFrame.checkpoint`` works; on a cluster it is an error.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
@@ -30,6 +30,8 @@ def shared_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="salesmatch-")
         sc.setCheckpointDir(root)
     elif sc.getCheckpointDir() is None:

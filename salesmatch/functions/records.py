@@ -16,4 +16,7 @@ def json_fields(text: Column | str, ddl: str) -> Column:
     other values come back as their JSON text.  Parsing once per column
     replaces one path lookup per field.
     """
-    return F.from_json(col_of(text), ddl, {"mode": "PERMISSIVE"})
+    # As the only element of an array, an object with text after its closing brace does not parse.
+    alone = F.from_json(F.concat(F.lit("["), col_of(text), F.lit("]")), f"array<struct<{ddl}>>",
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when(F.size(alone) == 1, alone[0])

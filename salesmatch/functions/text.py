@@ -14,7 +14,7 @@ PRODUCT_COLORS = ("BLACK", "WHITE", "RED", "GREEN", "BLUE")
 NO_COLOR = "NOCOLOR"
 
 # Price text: optional sign, digits with an optional decimal part, or a bare decimal part.
-_PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_PRICE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Exact type for money: 16 integer digits and 8 decimals, enough for any price text
 # the pattern admits in practice; products and sums stay exact in DECIMAL(38, 8).
 PRICE_TYPE = "decimal(24,8)"

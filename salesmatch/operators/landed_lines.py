@@ -18,14 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmatch.sources.csv_files import CORRUPT_COLUMN, RAW_INVOICE_DDL, type_invoice_fields
-
-_LINE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT_COLUMN,
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+from salesmatch.sources.csv_files import CORRUPT_COLUMN, CSV_OPTIONS, RAW_INVOICE_DDL, type_invoice_fields
 
 CHECKED_FIELDS = ("InvoiceNo", "Quantity", "InvoiceDate", "CustomerID")
 
@@ -38,7 +31,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, timestamp_format: str | None = None) -> DataFrame:
     """Typed invoice fields of every data line, plus ``file_name``, ``line_no``, ``line`` and ``bad``."""
     raw = data_lines(lines).select(
-        "file_name", "line_no", "line", F.from_csv("line", RAW_INVOICE_DDL, _LINE_OPTIONS).alias("raw")
+        "file_name", "line_no", "line", F.from_csv("line", RAW_INVOICE_DDL, CSV_OPTIONS).alias("raw")
     ).select("file_name", "line_no", "line", "raw.*")
     typed = type_invoice_fields(raw, timestamp_format)
     unreadable = [F.col(c).isNotNull() & typed[c].isNull() for c in CHECKED_FIELDS]

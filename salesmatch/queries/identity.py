@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmatch.config import work_folder
+from salesmatch.config import cut_lineage, work_folder
 from salesmatch.operators import matching, normalize
 from salesmatch.plans.identity import IdentityExports, match_clusters, run_identity_resolution
 from salesmatch.sources.tables import read_table
@@ -159,7 +159,8 @@ def _partners(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _exported(spark: SparkSession, df: DataFrame, stage: str) -> DataFrame:
-    write_csv(df, work_folder(spark, stage))
+    df = cut_lineage(df, stage)  # computed once for the export and the caller
+    write_csv(df, work_folder(spark, f"{stage}_csv"))
     return df
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmatch.config import unique_name, work_folder
+from salesmatch.config import cut_lineage, unique_name, work_folder
 from salesmatch.operators.cleaning import clean_invoice_lines
 from salesmatch.operators.ranking import rank_lines, running_max_by_time
 from salesmatch.operators.upsert import merge_by_key
@@ -200,7 +200,7 @@ def product_color_tag(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_features(spark: SparkSession, folder: str) -> DataFrame:
     """Six columns of each cleaned line, also written as JSON partitioned by country."""
-    rows = features(_clean(spark, folder))
+    rows = cut_lineage(features(_clean(spark, folder)), "retail_features_rows")
     write_json_partitioned(rows, work_folder(spark, "retail_features"), ["country"])
     return rows
 
@@ -241,9 +241,13 @@ def top_quantity_lines(spark: SparkSession, folder: str) -> DataFrame:
     return top_quantity(_clean(spark, folder), 5)
 
 
-def sales_daily_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily totals merged by day into a new daily table; reruns leave one row per day."""
-    table = unique_name("daily_sale")
+def sales_daily_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Daily totals merged by day into ``table``; reruns leave one row per day.
+
+    Days that the table has and this input lacks stay as they were.  Without a
+    name, a new table is made.
+    """
+    table = table or unique_name("daily_sale")
     root = work_folder(spark, table)
     merged = merge_by_key(daily_totals(_clean(spark, folder)), table, root, ["invoice_date"])
     return merged.orderBy(F.col("invoice_date").desc_nulls_last())

@@ -27,8 +27,9 @@ CORRUPT_COLUMN = "_corrupt_record"
 # All fields as text, plus the column the parser fills with lines of the wrong field count.
 RAW_INVOICE_DDL = ", ".join(f"{c} string" for c in INVOICE_CSV_COLUMNS) + f", {CORRUPT_COLUMN} string"
 
+# A backslash is ordinary text, so the quote itself is named as the escape character.
 CSV_OPTIONS = {
-    "header": "true",
+    "escape": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "ignoreLeadingWhiteSpace": "false",
@@ -37,13 +38,14 @@ CSV_OPTIONS = {
 
 
 def read_raw_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read every CSV file under ``path`` (header line skipped) as text fields."""
-    return (
-        spark.read.schema(RAW_INVOICE_DDL)
-        .options(**CSV_OPTIONS)
-        .option("recursiveFileLookup", "true")
-        .csv(path)
-    )
+    """Read every non-empty line of the CSV files under ``path`` as text fields.
+
+    Spark's CSV file reader would drop lines of only spaces, so lines are read
+    as text.  Header lines, which hold the column names themselves, are left out.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where("value <> ''")
+    fields = lines.select(F.from_csv("value", RAW_INVOICE_DDL, CSV_OPTIONS).alias("raw")).select("raw.*")
+    return fields.where(~F.col("InvoiceNo").eqNullSafe("InvoiceNo"))
 
 
 def type_invoice_fields(raw: DataFrame, timestamp_format: str | None = None) -> dict:
