@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,14 @@ from salesmatch.functions.text import trim_spaces
 
 RULES = ("email", "name", "address", "phone")
 
+# The columns that each rule compares.
+KEY_COLUMNS = {
+    "email": ["email"],
+    "name": ["first_name", "last_name"],
+    "address": ["address1", "city", "state", "zip"],
+    "phone": ["cell_phone"],
+}
+
 # Length of the street prefix used as a join key in address matching.
 STREET_GRAM = 8
 
@@ -170,20 +179,55 @@ def match(consumers: DataFrame, partners: DataFrame, rules: Iterable[str] = RULE
     return out
 
 
+def _key_name(rule: str) -> Column:
+    """A name for a record's key under ``rule``, equal for records that agree on all of its columns."""
+    return F.concat(F.lit(f"{rule}:"), F.sha2(F.to_json(F.struct(*KEY_COLUMNS[rule])), 256))
+
+
+def matched_keys(consumers: DataFrame, partners: DataFrame,
+                 rules: Iterable[str] = RULES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Matches between distinct keys, and the records that hold them.
+
+    A name that n consumers and m partners share gives n * m pairs of records, but
+    only one pair of keys and n + m holders.  Returns ``omni_id, key`` and
+    ``partner_id, key`` for every record with a matched key, and the matches as
+    ``consumer_key, partner_key``.
+    """
+    rules = list(rules)
+    consumers = cut_lineage(consumers, "consumer_keys")
+    partners = cut_lineage(partners, "partner_keys")
+    found = []
+    for rule in rules:
+        c = consumers.select(_key_name(rule).alias("omni_id"), *KEY_COLUMNS[rule]).distinct()
+        p = partners.select(_key_name(rule).alias("partner_id"), *KEY_COLUMNS[rule]).distinct()
+        found.append(_MATCHERS[rule](c, p).toDF("consumer_key", "partner_key", "match_type"))
+    pairs = cut_lineage(reduce(DataFrame.unionByName, found).drop("match_type"), "matched_keys")
+
+    def holders(records: DataFrame, id_col: str, side: str) -> DataFrame:
+        named = records.select(id_col, F.explode(F.array(*map(_key_name, rules))).alias("key"))
+        return named.join(pairs.select(F.col(side).alias("key")), "key", "left_semi").select(id_col, "key")
+
+    return holders(consumers, "omni_id", "consumer_key"), holders(partners, "partner_id", "partner_key"), pairs
+
+
 def match_detail(pairs: DataFrame, labels: Iterable[str] = RULES) -> DataFrame:
     """One row per (omni_id, partner_id): the match types, sorted and comma-joined, repeats kept.
 
     Counts per label are summed with map-side partial aggregation and the
     text is rebuilt from the counts, so no group's rows are ever gathered
     into one list.  ``labels`` must name every match type the pairs hold
-    (the rule names by default); other types are not listed.
+    (the rule names by default); any other type is an error.
     """
     labels = sorted(labels)
     counts = pairs.groupBy("omni_id", "partner_id").agg(
+        F.count("*").alias("n"),
         *[F.sum(F.when(F.col("match_type") == lab, 1).otherwise(0)).alias(f"n_{lab}") for lab in labels]
     )
     parts = [F.array_repeat(F.lit(lab), F.col(f"n_{lab}").cast("int")) for lab in labels]
-    return counts.select("omni_id", "partner_id", F.array_join(F.flatten(F.array(*parts)), ",").alias("match_elements"))
+    elements = F.flatten(F.array(*parts))
+    listed = F.when(F.size(elements) == F.col("n"), F.array_join(elements, ",")).otherwise(
+        F.raise_error(F.lit(f"pairs hold a match type other than {', '.join(labels)}")))
+    return counts.select("omni_id", "partner_id", listed.alias("match_elements"))
 
 
 def overlap(detail: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
@@ -207,6 +251,6 @@ def overlap(detail: DataFrame, approximate: bool = False, rsd: float = 0.01) ->
 
 
 def unmatched(consumers: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Distinct consumer ids that appear in no pair."""
+    """Distinct consumer ids that ``pairs``, or any other table of matched ``omni_id``, does not hold."""
     ids = consumers.select(F.col("id").alias("omni_id")).distinct()
     return ids.join(pairs.select("omni_id").distinct(), "omni_id", "left_anti")

@@ -11,11 +11,11 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmatch.operators.clusters import connected_components
-from salesmatch.operators.matching import match, match_detail, overlap
+from salesmatch.operators.matching import match, match_detail, matched_keys, overlap
 from salesmatch.operators.normalize import consumer_keys, flatten, long_form, standardize
 from salesmatch.sources.writers import write_csv
 
@@ -67,7 +67,31 @@ def match_clusters(pairs: DataFrame) -> DataFrame:
     edges = pairs.select(
         F.concat(F.lit("c:"), "omni_id").alias("src"), F.concat(F.lit("p:"), "partner_id").alias("dst")
     )
-    comps = connected_components(edges)
+    return _persons(connected_components(edges))
+
+
+def cluster_records(consumers: DataFrame, partners: DataFrame) -> DataFrame:
+    """The clusters that ``match_clusters`` gives for the pairs of all rules, without building the pairs.
+
+    Records are linked to the keys they hold, and matching keys to each other, so a
+    name that many records share adds one edge per record.  Takes the key columns of
+    ``standardize``; records without an id take no part.
+    """
+    of_consumers, of_partners, pairs = matched_keys(
+        consumers.where("omni_id is not null"), partners.where("partner_id is not null"))
+
+    def node(prefix: str, col: str, name: str) -> Column:
+        return F.concat(F.lit(prefix), col).alias(name)
+
+    edges = (
+        of_consumers.select(node("c:", "omni_id", "src"), node("key of c:", "key", "dst"))
+        .unionByName(pairs.select(node("key of c:", "consumer_key", "src"), node("key of p:", "partner_key", "dst")))
+        .unionByName(of_partners.select(node("key of p:", "key", "src"), node("p:", "partner_id", "dst")))
+    )
+    return _persons(connected_components(edges).where(~F.col("node").startswith("key of ")))
+
+
+def _persons(comps: DataFrame) -> DataFrame:
     return comps.select(
         F.when(F.col("node").startswith("c:"), F.lit("consumer")).otherwise(F.lit("partner")).alias("side"),
         F.substring("node", 3, 1 << 30).alias("record_id"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmatch.config import cut_lineage, work_folder
 from salesmatch.operators import matching, normalize
-from salesmatch.plans.identity import IdentityExports, match_clusters, run_identity_resolution
+from salesmatch.plans.identity import IdentityExports, cluster_records, run_identity_resolution
 from salesmatch.sources.tables import read_table
 from salesmatch.sources.writers import write_csv
 
@@ -264,9 +264,10 @@ def identity_match_symmetric(spark: SparkSession, folder: str) -> DataFrame:
 
 def identity_unmatched_consumers(spark: SparkSession, folder: str) -> DataFrame:
     """Consumer ids no partner record matches under any rule."""
-    return matching.unmatched(_consumers(spark, folder), _all_pairs(spark, folder))
+    matched, _, _ = matching.matched_keys(*_one_sided(spark, folder))
+    return matching.unmatched(_consumers(spark, folder), matched)
 
 
 def identity_match_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Consumer and partner ids grouped into persons by chains of matches."""
-    return match_clusters(_all_pairs(spark, folder))
+    return cluster_records(*_one_sided(spark, folder))

@@ -10,8 +10,9 @@ import json
 import pytest
 
 from salesmatch.operators import matching, normalize
-from salesmatch.plans.identity import match_clusters
+from salesmatch.plans.identity import cluster_records, match_clusters
 from salesmatch.schemas import PERSON_RECORDS
+from salesmatch.sources.tables import read_table
 
 
 def person(pid, phone=None, first=None, last=None, street=None, city=None, state=None, zip_code=None, email=None,
@@ -198,3 +199,26 @@ def test_clusters_follow_chains(spark):
         ("consumer", "a", "c:a"), ("consumer", "b", "c:a"), ("consumer", "c", "c:c"),
         ("partner", "1", "c:a"), ("partner", "2", "c:a"), ("partner", "3", "c:c"),
     ]
+
+
+def test_match_detail_refuses_unlisted_types(spark):
+    pairs_df = spark.createDataFrame([("c1", "p1", "passport")], "omni_id string, partner_id string, match_type string")
+    with pytest.raises(Exception, match="match type other than"):
+        matching.match_detail(pairs_df).collect()
+
+
+def test_a_shared_name_adds_rows_per_record_not_per_pair(spark):
+    n = 60
+    c = normalize.consumer_keys(records(spark, [person(f"c{i}", first="Ann", last="Lee") for i in range(n)]))
+    p = normalize.standardize(records(spark, [person(f"p{i}", first="Ann", last="Lee") for i in range(n)]))
+    of_consumers, of_partners, keys = matching.matched_keys(c, p)
+    assert (of_consumers.count(), of_partners.count(), keys.count()) == (n, n, 1)
+    clusters = cluster_records(c, p).collect()
+    assert len(clusters) == 2 * n and {r.cluster_id for r in clusters} == {"c:c0"}
+
+
+def test_clusters_by_key_equal_clusters_of_all_pairs(spark, sf_small):
+    c = normalize.consumer_keys(read_table(spark, sf_small, "consumer_records"))
+    p = normalize.standardize(read_table(spark, sf_small, "partner_records"))
+    by_pairs = match_clusters(matching.match(c, p))
+    assert sorted(map(tuple, cluster_records(c, p).collect())) == sorted(map(tuple, by_pairs.collect()))
