@@ -189,8 +189,10 @@ def sales_daily_for_month(spark: SparkSession, folder: str, year: int = 2021, mo
 
 
 def sales_by_country_color(spark: SparkSession, folder: str) -> DataFrame:
-    """Units, summed unit prices and their ratio per country and product colour."""
-    return country_color_totals(_clean(spark, folder))
+    """Units, summed unit prices and their ratio per country and product colour, also written as JSON per colour."""
+    rows = cut_lineage(country_color_totals(_clean(spark, folder)), "color_totals_rows")
+    write_json_partitioned(rows, work_folder(spark, "color_totals"), ["product_color"])
+    return rows
 
 
 def product_color_tag(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def balance_for_write(df: DataFrame, partition_cols: Sequence[str] = ()) -> DataFrame:
@@ -45,9 +46,12 @@ def save_bucketed_table(df: DataFrame, name: str, path: str, *, bucket_cols: Seq
     """Save a catalog table at ``path``, optionally partitioned, bucketed on ``bucket_cols``.
 
     Later readers that open it with ``spark.table`` get the bucketing, so
-    joins and aggregations on the bucket columns need no shuffle.
+    joins and aggregations on the bucket columns need no shuffle.  Rows are
+    dealt to tasks by folder and bucket, so a task fills whole bucket files.
     """
-    writer = balance_for_write(df, partition_cols).write.format(fmt).mode(mode).option("path", path)
+    dealt = df.withColumn("_bucket", F.pmod(F.hash(*bucket_cols), F.lit(buckets)))
+    dealt = balance_for_write(dealt, [*partition_cols, "_bucket"]).drop("_bucket")
+    writer = dealt.write.format(fmt).mode(mode).option("path", path)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.bucketBy(buckets, *bucket_cols).saveAsTable(name)
