@@ -10,6 +10,7 @@ from salesmatch.operators.cleaning import clean_invoice_lines
 from salesmatch.operators.ranking import rank_lines, running_max_by_time
 from salesmatch.operators.sales import country_color_totals, daily_totals, tag_colors, top_quantity
 from salesmatch.plans.sales import customer_ranking
+from salesmatch.queries.sales import invoice_lines_newest_first
 from salesmatch.schemas import INVOICE_LINES
 
 T0 = dt.datetime(2021, 7, 5, 9, 5)
@@ -188,3 +189,11 @@ def test_colour_palette_is_a_parameter(spark):
                                            (3, "A", "BLACK", 1, T0, "1", 1.0, "UK")]))
     got = sorted((r.InvoiceNo, r.product_color) for r in tag_colors(df, ("RED", "PINK")).collect())
     assert got == [(1, "PINK"), (2, "PINK"), (3, "NOCOLOR")]
+
+
+def test_newest_first_puts_lines_without_a_date_last(spark, odd_dir):
+    rows = invoice_lines_newest_first(spark, odd_dir).select("invoiceYear", "invoiceMonth", "invoiceDay").collect()
+    days = [tuple(r) for r in rows]
+    dated = [d for d in days if d[0] is not None]
+    assert 0 < len(dated) < len(days)
+    assert days == sorted(dated, reverse=True) + [(None, None, None)] * (len(days) - len(dated))

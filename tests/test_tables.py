@@ -8,13 +8,13 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from salesmatch.plans.users import create_and_append_users, export_partitioned, migrate_users
+from salesmatch.plans.users import USER_PARTITIONS, create_and_append_users, export_partitioned, migrate_users
 from salesmatch.plans.sales import store_clean_table
 from salesmatch.operators.cleaning import clean_invoice_lines
 from salesmatch.schemas import USERS
-from salesmatch.sources.catalog import show_properties
+from salesmatch.sources.catalog import adopt_partitioned_files, show_properties
 from salesmatch.sources.tables import read_table, row_count_and_columns
-from salesmatch.sources.writers import write_csv
+from salesmatch.sources.writers import write_csv, write_parquet_partitioned
 
 USER_ROWS = [
     (1, "Ann Lee", "a@example.com", "cat_1", "section_1"),
@@ -62,6 +62,14 @@ def test_migration_adopts_files_in_place(spark, scratch_dir):
     assert again.count() == len(USER_ROWS)
 
 
+def test_adoption_leaves_existing_files_as_they_are(spark, scratch_dir):
+    write_parquet_partitioned(users(spark), scratch_dir, USER_PARTITIONS)
+    before = _file_hashes(scratch_dir)
+    table = adopt_partitioned_files(spark, "users_adopted_test", scratch_dir, USERS, USER_PARTITIONS)
+    assert sorted(tuple(r) for r in table.collect()) == expected_after_partitioning()
+    assert before and _file_hashes(scratch_dir) == before
+
+
 def test_create_fails_if_exists_and_append_matches_names(spark, scratch_dir):
     reordered = users(spark).select("section", "email", "id", "name", "category")
     t = create_and_append_users(spark, reordered, "users_append_test", os.path.join(scratch_dir, "t"),
@@ -126,7 +134,9 @@ def test_properties_with_quotes_and_repeated_appends(spark, scratch_dir):
 
 def test_stored_clean_table_is_overwritten_on_rerun(spark, sf_small, scratch_dir):
     clean = clean_invoice_lines(read_table(spark, sf_small, "invoice_lines"))
-    first = store_clean_table(clean, "retail_rerun_test", os.path.join(scratch_dir, "run1"))
-    n = first.count()
-    second = store_clean_table(clean, "retail_rerun_test", os.path.join(scratch_dir, "run2"))
-    assert second.count() == n == clean.count()
+    path = os.path.join(scratch_dir, "stored")
+    assert store_clean_table(clean, "retail_rerun_test", path).count() == clean.count()
+    fewer = clean.where("Quantity > 5")
+    assert 0 < fewer.count() < clean.count()
+    assert store_clean_table(fewer, "retail_rerun_test", path).count() == fewer.count()
+    assert spark.read.parquet(path).count() == fewer.count()
