@@ -36,9 +36,8 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf_small):
 
 
 def test_month_report_reads_only_its_partitions(spark, sf_small):
-    df = sales.sales_daily_for_month(spark, sf_small)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in text and "invoiceYear" in text and "invoiceMonth" in text
+    files = sales.sales_daily_for_month(spark, sf_small, 2021, 11).inputFiles()
+    assert files and all("/invoiceYear=2021/invoiceMonth=11/" in f for f in files)
 
 
 def test_reports_on_stored_table_are_not_limited_to_bucket_count(spark, sf_small, scratch_dir):
