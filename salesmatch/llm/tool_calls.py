@@ -18,23 +18,36 @@ _KEYS = ["conv_id", "call_id"]
 
 
 def _layers(calls: DataFrame) -> DataFrame:
-    """``conv_id, call_id, layer``, without calls that need an absent call or, in the end, themselves."""
-    waits = cut_lineage(calls.select(*_KEYS, F.explode(F.array_distinct("needs")).alias("need")), "call_needs")
-    done = cut_lineage(calls.where("size(needs) = 0").select(*_KEYS, F.lit(0).alias("layer")), "call_layers")
-    last, layer = done, 0
-    while not waits.isEmpty():
-        layer += 1
-        met = last.select("conv_id", F.col("call_id").alias("need"), F.lit(True).alias("met"))
-        marked = waits.join(met, ["conv_id", "need"], "left")
-        open_needs = cut_lineage(marked.select(*_KEYS, "need", F.col("met").isNull().alias("open")), "call_needs")
-        ready = open_needs.groupBy(*_KEYS).agg(F.max("open").alias("open")).where("not open")
-        last = cut_lineage(ready.select(*_KEYS, F.lit(layer).alias("layer")), "call_layers")
-        if last.isEmpty():
-            if open_needs.where("not open").isEmpty():
-                break
-        done = done.unionByName(last)
-        waits = open_needs.where("open").select(*_KEYS, "need")
-    return done
+    """``conv_id, call_id, layer``, with a null layer for calls that need an absent call or, in the end, themselves.
+
+    A call's layer is the length of the longest path of needs from it.  In every round, a path to
+    a call that waits for only one other is led on to that one, so paths double their length and a
+    chain of n calls takes log(n) rounds.
+    """
+    longest = calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 0
+    first = F.transform(F.array_distinct("needs"), lambda need: F.struct(need.alias("need"), F.lit(1).alias("steps")))
+    nodes = cut_lineage(calls.select(*_KEYS, F.lit(0).alias("layer"), first.alias("waits"), F.lit(True).alias("moved")), "call_layers")
+    while True:
+        waiting = F.size("waits") > 0
+        n_waiting, moved = nodes.agg(F.count_if(waiting), F.bool_or("moved")).first()
+        if not n_waiting or not moved:
+            return nodes.select(*_KEYS, F.when(~waiting, F.col("layer")).alias("layer"))
+        needed = nodes.select("conv_id", F.col("call_id").alias("need"), F.col("layer").alias("below"), F.col("waits").alias("next"))
+        paths = nodes.where(waiting).select(*_KEYS, "layer", F.inline("waits")).join(needed, ["conv_id", "need"], "left")
+        onward = F.get("next", F.lit(0))
+        path = (F.when(F.size("next") == 1, F.struct(onward["need"].alias("need"), (F.col("steps") + onward["steps"]).alias("steps")))
+                .when(F.size("next") > 1, F.struct("need", "steps")))
+        # A path with as many steps as the conversation has calls runs in a circle.
+        paths = paths.select(*_KEYS, "layer", (F.col("below") + F.col("steps")).alias("reached"), path.alias("path"),
+                             (F.size("next") <= 1).alias("moved")).withColumn(
+            "lost", F.col("reached").isNull() | F.coalesce(F.col("path.steps") >= longest, F.lit(False)))
+        ahead = paths.groupBy(*_KEYS).agg(
+            F.greatest(F.max("layer"), F.max("reached")).alias("layer"), F.sort_array(F.collect_list("path"), asc=False).alias("paths"),
+            F.bool_or("lost").alias("lost"), F.bool_or(F.col("moved") | F.col("lost")).alias("moved"))
+        longest_each = F.filter("paths", lambda x, i: (i == 0) | (F.get("paths", i - 1)["need"] != x["need"]))
+        ahead = ahead.select(*_KEYS, F.when(~F.col("lost"), F.col("layer")).alias("layer"),
+                             F.when(F.col("lost"), F.array().cast(nodes.schema["waits"].dataType)).otherwise(longest_each).alias("waits"), "moved")
+        nodes = cut_lineage(nodes.where(~waiting).withColumn("moved", F.lit(False)).unionByName(ahead), "call_layers")
 
 
 def _valid(arguments: Column) -> Column:

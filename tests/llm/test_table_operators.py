@@ -7,6 +7,8 @@ import math
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from corpus_pipeline import STAGES
 from salesmatch.llm.tool_calls import link_tool_calls
 from salesmatch.llm.url_reputation import judge_urls
@@ -62,6 +64,25 @@ def test_tool_calls(spark):
     assert link_tool_calls(calls.limit(0), results, schemas).count() == 0
 
 
+def test_tool_call_layers_equal_longest_paths(spark):
+    # Made-up needs: a long chain, calls that need several others, loops of two and three, and what hangs on them.
+    rng = random.Random(5)
+    needs = {(0, i): [i - 1] if i else [] for i in range(60)}
+    needs |= {(1, i): rng.sample(range(i), min(i, rng.randint(0, 3))) for i in range(40)}
+    needs |= {(2, 0): [1], (2, 1): [2], (2, 2): [0], (2, 3): [0], (2, 4): [], (2, 5): [4, 3], (2, 6): [4], (2, 7): [6, 4]}
+    needs |= {(3, 0): [1, 2], (3, 1): [0, 2], (3, 2): [0, 1], (3, 3): [3], (3, 4): []}
+
+    layers = {}
+    while ready := {k: v for k, v in needs.items() if k not in layers and all((k[0], n) in layers for n in v)}:
+        layers |= {k: 1 + max((layers[k[0], n] for n in v), default=-1) for k, v in ready.items()}
+    rows = [(conv, str(call), "find", "{}", [str(n) for n in v]) for (conv, call), v in needs.items()]
+    calls = spark.createDataFrame(rows, "conv_id int, call_id string, tool string, arguments string, needs array<string>")
+    schemas = spark.createDataFrame([("find", {}, [])], "tool string, types map<string,string>, required array<string>")
+    results = calls.select("conv_id", "call_id", F.lit("done").alias("content"))
+    got = {(r.conv_id, int(r.call_id)): r.layer for r in link_tool_calls(calls, results, schemas).collect()}
+    assert got == {k: layers.get(k) for k in needs}
+
+
 def test_pipeline_stages(spark, tmp_path):
     # Invented documents: a copy, a shared passage, a benchmark passage, one without letters, null and empty ones.
     rng = random.Random(8)
