@@ -13,12 +13,12 @@ Decoding maps every id back to its token's bytes.
 from __future__ import annotations
 
 import base64
+import codecs
 import os
 import struct
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Encoded pre-tokens that a task remembers before it starts afresh.
 REMEMBERED = 200_000
 
-_FIRST_CHARACTER = 0x100
+#: The character of every byte, none of which sentencepiece treats as space.
+_CHARACTERS = "".join(map(chr, range(0x100, 0x200)))
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes]:
@@ -49,8 +50,7 @@ def read_vocabulary(path: str | None = None) -> list[bytes]:
 
 
 def _characters(token: bytes) -> str:
-    """One character per byte, none of which sentencepiece treats as space."""
-    return "".join(chr(_FIRST_CHARACTER + b) for b in token)
+    return codecs.charmap_decode(token, "strict", _CHARACTERS)[0]
 
 
 def _field(number: int, value: int | float | bytes) -> bytes:
@@ -79,6 +79,10 @@ def model_bytes(vocabulary: list[bytes]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, trainer) + _field(3, _field(1, b"identity") + no_prefix + keep_spaces + no_escape)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class Encoder:
     """Encodes texts inside a task; remembers the ids of recent pre-tokens."""
 
@@ -88,21 +92,23 @@ class Encoder:
 
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._tokens = {self._pieces.id_to_piece(i): _packed([i]) for i in range(self._pieces.unk_id())}
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> array:
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as 32-bit integers."""
         parts, known = self._split(text), self._known
-        new = list({p for p in parts if p not in known})
+        new = set(parts).difference(known)
         if new:
             if len(known) + len(new) > REMEMBERED:
                 known = self._known = {}
-                new = list(set(parts))
-            mapped = [_characters(p.encode()) for p in new]
-            unknown = self._pieces.unk_id()
-            for part, piece, ids in zip(new, mapped, self._pieces.encode(mapped, num_threads=1)):
-                whole = self._pieces.piece_to_id(piece)  # a pre-token that is a token stays one, reachable by merges or not
-                known[part] = tuple(ids) if whole == unknown else (whole,)
-        return array("i", chain.from_iterable(map(known.__getitem__, parts)))
+                new = set(parts)
+            pieces = {part: _characters(part.encode()) for part in new}
+            # A pre-token that is a token stays one, reachable by merges or not.
+            known.update((part, self._tokens[piece]) for part, piece in pieces.items() if piece in self._tokens)
+            longer = [part for part in pieces if part not in known]
+            known.update(zip(longer, map(_packed, self._pieces.encode([pieces[part] for part in longer], num_threads=1))))
+        return b"".join(map(known.__getitem__, parts))
 
 
 @lru_cache(maxsize=2)
@@ -125,7 +131,7 @@ def encode_texts(docs: DataFrame, vocabulary: list[bytes], text: str = "text") -
             ids = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
             offsets = array("i", [0])
             for one in ids:
-                offsets.append(offsets[-1] + len(one))
+                offsets.append(offsets[-1] + len(one) // offsets.itemsize)
             values = pa.array(memoryview(b"".join(ids)).cast("i") if offsets[-1] else [], pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)], ["input", "token_ids"])
