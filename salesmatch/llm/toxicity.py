@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmatch.config import cut_lineage
-from salesmatch.llm.words import words_in
 
 #: Words of each tag in English, German, French and Spanish.
 LEXICON = {
@@ -41,7 +40,7 @@ WEIGHTS = {"insult": 2.0, "aimed insult": 3.0, "aimed threat": 2.5, "threat": 0.
 MOST_CLAUSES = 8
 
 _TAGS = {word: tag for tag, words in LEXICON.items() for word in words.split()}
-_TRIGGERS = frozenset(w.encode() for w, tag in _TAGS.items() if tag in ("insult", "threat"))
+_TRIGGERS = frozenset(w for w, tag in _TAGS.items() if tag in ("insult", "threat"))
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:,\n]")
 _SYMBOLS = ("other", *LEXICON, "aimed insult", "aimed threat", "reported", "negated")
 
@@ -78,9 +77,10 @@ def grammar() -> Transducer:
 def matched_clauses(text: str | None) -> list[int]:
     """How many clauses of ``text`` match with each tag in ``WEIGHTS`` as their heaviest."""
     counts = dict.fromkeys(WEIGHTS, 0)
-    if not _TRIGGERS.isdisjoint(words_in(text)):
+    tokens = _TOKEN.findall((text or "").lower())
+    if not _TRIGGERS.isdisjoint(tokens):
         steps, state, best = grammar(), 0, None
-        for token in [*_TOKEN.findall(text.lower()), "."]:
+        for token in [*tokens, "."]:
             if token in ".!?;:,\n":
                 if best:
                     counts[best] += 1

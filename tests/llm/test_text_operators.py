@@ -16,7 +16,7 @@ from salesmatch.llm.license_scan import Automaton, scan_licenses, words_in
 from salesmatch.llm.near_dedup import near_duplicates
 from salesmatch.llm.substring_dedup import remove_repeats
 from salesmatch.llm.tokenization import SPLIT_PATTERN, decode_ids, encode_texts, read_vocabulary
-from salesmatch.llm.toxicity import score_toxicity
+from salesmatch.llm.toxicity import matched_clauses, score_toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, key string, size int, score double"
 
@@ -182,3 +182,9 @@ def test_toxicity(spark, docs, empty):
     assert score[0] > 0.7 > score[2] and score[0] > score[6] > score[2] > score[3] and score[1] < 0.5
     assert score[3] == score[4] == score[5] and all(0 <= s <= 1 for s in score.values())
     assert score_toxicity(docs, labels.limit(0)).count() == docs.count() and score_toxicity(empty, labels).count() == 0
+
+
+def test_abuse_beside_other_marks_and_in_capitals():
+    # Invented abuse, next to punctuation outside ASCII and with accented capitals.
+    for text in ["¡idiota!", "«connard»", "“idiot”", "IMBÉCIL", "idiot…"]:
+        assert matched_clauses(text) == matched_clauses("idiot") != matched_clauses("calm"), text
