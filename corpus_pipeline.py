@@ -20,31 +20,49 @@ from salesmatch.llm.tokenization import decode_ids, encode_texts, read_vocabular
 from salesmatch.sources.tables import read_table
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """Store ``docs`` with a unique ``doc_id`` for every row, and the given one as ``given_id``.
+
+    The numbers rise with the given ids; rows without one come last.
+    """
+    number = F.monotonically_increasing_id()
+    in_order = docs.withColumn("row", number).orderBy(F.col("doc_id").asc_nulls_last(), "row").drop("row")
+    return cut_lineage(in_order.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", number), "numbered_documents")
+
+
+def with_given_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Undo ``number_rows``."""
+    return rows.drop("doc_id").withColumnRenamed("given_id", "doc_id").select(columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a recognisable language."""
-    rejected = identify_languages(docs, learn_from=~held_out()).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5))
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs.withColumn("learned", ~held_out()))
+    rejected = identify_languages(rows, learn_from=F.col("learned")).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5))
+    return with_given_ids(rows.join(rejected.select("doc_id"), "doc_id", "left_anti"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id."""
+    rows = number_rows(docs)
+    copies = near_duplicates(rows).where("not kept").select("doc_id")
+    return with_given_ids(rows.join(copies, "doc_id", "left_anti"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    left = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    left = remove_repeats(number_rows(docs)).where("n_removed = 0 or n_removed < n_words")
     cut = F.col("n_removed") > 0
     text = F.when(cut, F.col("kept_text")).otherwise(F.col("text"))
     n_chars = F.when(cut, F.length("kept_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return left.withColumns({"text": text, "n_chars": n_chars}).select(docs.columns)
+    return with_given_ids(left.withColumns({"text": text, "n_chars": n_chars}), docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    hit = find_contamination(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs)
+    hit = find_contamination(rows, read_table(spark, folder, "benchmark")).where("n_hit > 0").select("doc_id")
+    return with_given_ids(rows.join(hit, "doc_id", "left_anti"), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -102,3 +102,15 @@ def test_pipeline_stages(spark, tmp_path):
     assert ids == [[0, 1, 2, 3, 7], [0, 2, 3, 7], [0, 2, 3, 7], [0, 2, 7], [0, 2, 7]]
     assert kept["repeated passage removal"][2].text == " ".join(words[200:300])
     assert kept["tokenization"][0].text == texts[0] and kept["tokenization"][0].token_ids
+
+
+def test_pipeline_stages_without_unique_ids(spark, tmp_path):
+    # Invented documents: repeated rows, different texts with one id, and rows without an id.
+    words = [f"{('river', 'stone', 'cloud')[i % 3]}{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" for i in range(600)]
+    a, b, c, leak = (" ".join(words[i : i + 80]) for i in (0, 100, 200, 300))
+    rows = [(1, a), (1, a), (None, a), (2, b), (2, "12 34"), (2, leak), (None, "56 78"), (None, c), (None, leak + " more")]
+    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, n_chars bigint")
+    spark.createDataFrame([(1, " ".join(words[310:325]))], "item_id bigint, text string").write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
+    for _, stage in STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted([(a, 1), (b, 2), (c, None)])
