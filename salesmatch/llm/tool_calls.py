@@ -68,7 +68,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``call_id``, ``content``.  ``schemas``: ``tool``, ``types`` (argument name to number,
     string or boolean) and ``required`` (argument names).
 
-    Returns one row per call: ``conv_id``, ``call_id``, ``layer`` (its place in topological order,
+    Returns one row per call, and one with status ``no call`` per distinct result without one: ``conv_id``, ``call_id``, ``layer`` (its place in topological order,
     null if it needs an absent call or itself), ``status`` and ``record`` (canonical JSON).
     Status is the first that holds of ``unknown tool``, ``invalid arguments``, ``unordered``,
     ``no result`` and ``ok``.  Arguments that are null or no JSON object are invalid.
@@ -88,4 +88,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     status = (F.when(F.col("known").isNull(), "unknown tool").when(~F.coalesce(_valid(F.col("given")), F.lit(False)), "invalid arguments")
               .when(F.col("layer").isNull(), "unordered").when(F.col("content").isNull(), "no result").otherwise("ok"))
     record = F.to_json(F.struct(F.when(is_object, parsed).alias("arguments"), F.col("call_id").alias("id"), F.col("content").alias("result"), "tool"))
-    return linked.select(*_KEYS, "layer", status.alias("status"), record.alias("record"))
+    linked = linked.select(*_KEYS, "layer", status.alias("status"), record.alias("record"))
+    uncalled = results.select(*_KEYS, "content").distinct().join(calls.select(*_KEYS), _KEYS, "left_anti")
+    return linked.unionByName(uncalled.select(
+        *_KEYS, F.lit(None).cast("int").alias("layer"), F.lit("no call").alias("status"),
+        F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result"))).alias("record")))

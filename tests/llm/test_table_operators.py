@@ -61,7 +61,9 @@ def test_tool_calls(spark):
     assert {got[2, c].status for c in "abc"} == {"unordered"}
     assert [got[3, c].status for c in "abcde"] == ["invalid arguments"] * 3 + ["unknown tool", "invalid arguments"]
     assert got[1, "a"].record == json.dumps({"arguments": {"n": 2, "q": "x"}, "id": "a", "result": "r1", "tool": "find"}, separators=(",", ":"))
-    assert link_tool_calls(calls.limit(0), results, schemas).count() == 0
+    # Without calls, every distinct result is kept as one that nothing called for.
+    alone = link_tool_calls(calls.limit(0), results, schemas).collect()
+    assert sorted((r.conv_id, r.call_id, r.status) for r in alone) == [(1, "a", "no call"), (1, "b", "no call"), (2, "a", "no call")]
 
 
 def test_tool_call_layers_equal_longest_paths(spark):
