@@ -39,11 +39,12 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
     """
     levels = [s for s in RESOLUTIONS if s < vectors.shape[1]]
     exact = np.abs(vectors).max(initial=0) * np.abs(queries).max(initial=0) * max(1, vectors.shape[1]) < 2**53
-    numbers = vectors if exact else vectors.astype(object)
+    whole = np.frompyfunc(int, 1, 1)
+    numbers = vectors if exact else whole(vectors)
     caps = [(_statistics(queries, s), _statistics(vectors, s)) for s in levels]
     for i, query in enumerate(queries):
         left = np.flatnonzero(ids != query_ids[i])
-        own = query if exact else query.astype(object)
+        own = query if exact else whole(query)
         least = None
         for of_query, of_vectors in caps:
             if len(left) <= k:

@@ -7,12 +7,13 @@ import math
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES
 from salesmatch.llm.tool_calls import link_tool_calls
 from salesmatch.llm.url_reputation import judge_urls
-from salesmatch.llm.vector_search import top_k
+from salesmatch.llm.vector_search import best_in_block, top_k
 
 
 def test_exact_top_k(spark):
@@ -116,3 +117,9 @@ def test_pipeline_stages_without_unique_ids(spark, tmp_path):
     for _, stage in STAGES[:4]:
         docs = stage(spark, docs, str(tmp_path))
     assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted([(a, 1), (b, 2), (c, None)])
+
+
+def test_large_products_are_exact():
+    vectors = np.array([[2.0**27, 0.0], [2.0**27, 1.0]])
+    [(_, ids, scores)] = best_in_block(np.array([[2.0**27, 1.0]]), np.array([9]), vectors, np.array([1, 2]), 2)
+    assert ids.tolist() == [2, 1] and scores.tolist() == [2**54 + 1, 2**54]
