@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmatch.llm.collocations import collocations
 from salesmatch.llm.decontaminate import find_contamination
 from salesmatch.llm.language_id import identify_languages
 from salesmatch.llm.license_scan import scan_licenses
 from salesmatch.llm.near_dedup import near_duplicates
 from salesmatch.llm.substring_dedup import remove_repeats
+from salesmatch.llm.text_probability import score_texts
 from salesmatch.llm.tokenization import decode_ids, encode_texts, read_vocabulary
 from salesmatch.llm.toxicity import score_toxicity
 from salesmatch.llm.url_reputation import host_of, judge_urls
@@ -85,3 +87,15 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return done.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stick together most."""
+    return collocations(read_table(spark, folder, "documents"), least=100, best=2_000)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Logarithmic probability of every document, learned from nine tenths of them."""
+    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    scores = score_texts(read_table(spark, folder, "documents"), learn_from=~unseen)
+    return scores.select("doc_id", unseen.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
