@@ -26,8 +26,8 @@ from salesmatch.config import cut_lineage
 from salesmatch.llm.words import bit_filter, may_hold, mix, sequence_hashes, text_of_each, texts_buffer, words_of
 
 LONGEST = 5
-#: Keys in a container before it bursts, and in a trie before a subtree is spilled: about 150 MB.
-CONTAINER_KEYS, TRIE_KEYS = 20_000, 1_000_000
+#: Keys in a container before it bursts, and in a trie before a subtree is spilled: about 100 MB.
+CONTAINER_KEYS, TRIE_KEYS = 20_000, 700_000
 #: Tries branch on this many leading bytes of a key: one of the first and one of the second word's id.
 DEPTH = 2
 
@@ -183,8 +183,9 @@ def _spelled(texts: DataFrame, phrases: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(keys, pa.int64()), pa.array(langs, pa.string()), pa.array(phrases, pa.list_(pa.string()))], ["key", "lang", "words"])
 
-    found = texts.mapInArrow(spell, "key bigint, lang string, words array<string>").join(phrases, "key")
-    return cut_lineage(found.groupBy("key").agg(F.first("lang").alias("lang"), F.first("words").alias("words"), F.first("n").alias("a")), "spelled_phrases")
+    found = texts.mapInArrow(spell, "key bigint, lang string, words array<string>")
+    found = found.groupBy("key").agg(F.first("lang").alias("lang"), F.first("words").alias("words"))
+    return cut_lineage(found.join(phrases.withColumnRenamed("n", "a"), "key"), "spelled_phrases")
 
 
 def _text(words: Column) -> Column:
