@@ -49,7 +49,7 @@ FROM invoice_lines
 """
 
 # Exact price of a line: the trimmed text when it is a plain decimal number.
-_PRICE_SQL = (
+PRICE_SQL = (
     "CASE WHEN regexp_full_match(trim(UnitPrice), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
     "THEN CAST(trim(UnitPrice) AS DECIMAL(24,8)) END"
 )
@@ -58,7 +58,7 @@ DAILY_TOTALS_SQL = f"""
 WITH clean AS ({CLEAN_INVOICE_LINES_SQL})
 SELECT CAST(InvoiceDate AS DATE) AS invoice_date,
        CAST(sum(Quantity) AS BIGINT) AS items_sold,
-       CAST(sum({_PRICE_SQL} * Quantity) AS DOUBLE) AS gross_profit
+       CAST(sum({PRICE_SQL} * Quantity) AS DOUBLE) AS gross_profit
 FROM clean
 GROUP BY 1
 ORDER BY 1 DESC NULLS LAST
@@ -68,7 +68,7 @@ NOVEMBER_2021_DAILY_TOTALS_SQL = f"""
 WITH clean AS ({CLEAN_INVOICE_LINES_SQL})
 SELECT CAST(InvoiceDate AS DATE) AS invoice_date,
        CAST(sum(Quantity) AS BIGINT) AS items_sold,
-       CAST(sum({_PRICE_SQL} * Quantity) AS DOUBLE) AS gross_profit
+       CAST(sum({PRICE_SQL} * Quantity) AS DOUBLE) AS gross_profit
 FROM clean
 WHERE invoiceYear = 2021 AND invoiceMonth = 11
 GROUP BY 1
@@ -78,7 +78,7 @@ ORDER BY 1 DESC NULLS LAST
 COUNTRY_COLOR_TOTALS_SQL = f"""
 WITH clean AS ({CLEAN_INVOICE_LINES_SQL}),
 tagged AS (
-  SELECT Country, Quantity, {_PRICE_SQL} AS price,
+  SELECT Country, Quantity, {PRICE_SQL} AS price,
          CASE WHEN regexp_extract(Description, '(BLACK|WHITE|RED|GREEN|BLUE)', 1) = '' THEN 'NOCOLOR'
               ELSE regexp_extract(Description, '(BLACK|WHITE|RED|GREEN|BLUE)', 1) END AS product_color
   FROM clean)
