@@ -61,12 +61,16 @@ def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         yield first, np.bincount(of[new], minlength=len(counts)), shingles[new]
 
 
-def _permute(x: np.ndarray) -> np.ndarray:
-    """A fixed permutation of the 32-bit integers."""
+#: Multipliers of the two permutations: one places shingles on the circle, the other ranks shifted places.
+PLACING, RANKING = (0x7FEB352D, 0x846CA68B), (0x85EBCA6B, 0xC2B2AE35)
+
+
+def _permute(x: np.ndarray, multipliers: tuple[int, int]) -> np.ndarray:
+    """A permutation of the 32-bit integers, fixed by two odd multipliers."""
     x = x ^ (x >> np.uint32(16))
-    x *= np.uint32(0x85EBCA6B)
+    x *= np.uint32(multipliers[0])
     x ^= x >> np.uint32(13)
-    x *= np.uint32(0xC2B2AE35)
+    x *= np.uint32(multipliers[1])
     x ^= x >> np.uint32(16)
     return x
 
@@ -74,13 +78,13 @@ def _permute(x: np.ndarray) -> np.ndarray:
 def band_keys(sizes: np.ndarray, shingles: np.ndarray, bands: int) -> np.ndarray:
     """One row of ``bands`` keys per non-empty set, from circulant MinHash coordinates."""
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    place = _permute((shingles >> np.uint64(32)).astype(np.uint32))
+    place = _permute((shingles >> np.uint64(32)).astype(np.uint32), PLACING)
     keys = np.empty((len(starts), bands), np.uint64)
     for band in range(bands):
         key = np.full(len(starts), band, np.uint64)
         for row in range(BAND_ROWS):
             shift = np.uint32((band * BAND_ROWS + row) * 0x9E3779B1 % 2**32)
-            key = mix(key ^ np.minimum.reduceat(_permute(place + shift), starts))
+            key = mix(key ^ np.minimum.reduceat(_permute(place + shift, RANKING), starts))
         keys[:, band] = key
     return keys
 
@@ -160,7 +164,8 @@ def _remaining_pairs(open_members: DataFrame, sets: DataFrame, percent: int) ->
     members = open_members.join(alone, "id", "left").withColumn("most", F.col("size") - F.coalesce("n_alone", F.lit(0)))
     members = members.where(F.col("most") * 100 >= F.col("size") * percent).drop("n_alone")
     members = members.withColumn("reach", F.floor(F.col("most") * (100 + percent) / percent) - F.col("size"))
-    members = cut_lineage(members, "open_members")
+    keys_of = members.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    members = cut_lineage(members.join(keys_of, "id"), "open_members")
     parts = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("size").alias("low"))
     main = parts.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
                                     F.min("low").alias("low"), F.count("*").alias("n_parts")).where("n_parts > 1")
@@ -174,10 +179,12 @@ def _remaining_pairs(open_members: DataFrame, sets: DataFrame, percent: int) ->
     apart = cut_lineage(apart.join(common, ["id", "main"], "left").fillna(0, ["with_main"]), "members_apart")
 
     def pairs(x: DataFrame, most: str, y: DataFrame) -> DataFrame:
-        x = x.select("key", *[F.col(c).alias(f"x_{c}") for c in ("id", "size", "component")], F.col(most).alias("x_most"))
-        y = y.select("key", *[F.col(c).alias(f"y_{c}") for c in ("id", "size", "most", "component")])
+        x = x.select("key", *[F.col(c).alias(f"x_{c}") for c in ("id", "size", "component", "keys")], F.col(most).alias("x_most"))
+        y = y.select("key", *[F.col(c).alias(f"y_{c}") for c in ("id", "size", "most", "component", "keys")])
         possible = _alike(F.least("x_most", "y_most"), F.col("x_size") + F.col("y_size"), percent)
-        return x.join(y, "key").where((F.col("x_component") != F.col("y_component")) & possible).select(*_pair("x_id", "y_id"))
+        # Two documents can share many buckets; the first of them gives the pair.
+        once = F.col("key") == F.array_min(F.array_intersect("x_keys", "y_keys"))
+        return x.join(y, "key").where((F.col("x_component") != F.col("y_component")) & possible & once).select(*_pair("x_id", "y_id"))
 
     near_main = apart.where(F.floor(F.col("with_main") * (100 + percent) / percent) - F.col("size") >= F.col("low"))
     of_main = members.join(main, "key").where("component = main")
