@@ -9,7 +9,6 @@ labelled texts, and then applied to all windows of every text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +23,6 @@ FILTERS = 8
 TEXTS_PER_LANGUAGE, WINDOWS_PER_TEXT = 1_000, 4
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
-
-
 def windows_of(text: str) -> np.ndarray:
     """The whole text as rows of ``WINDOW_BYTES`` bytes, the last one padded with zeros."""
     data = np.frombuffer(text.encode(), np.uint8)
@@ -99,7 +95,8 @@ class ByteNet:
 def train(docs: DataFrame) -> ByteNet | None:
     """Learn languages from rows ``(text, lang)``; null if no text has both a letter and a language."""
     known = docs.select("text", "lang").where(F.col("lang").isNotNull() & F.rlike("text", F.lit(r"\p{L}")))
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    # Copies of a text count once, so that a language made up of copies is learned from as many texts.
+    counts = dict(known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"))).collect())
     if not counts:
         return None
     chance = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(TEXTS_PER_LANGUAGE / n)) for lang, n in counts.items()])
@@ -115,7 +112,7 @@ def train(docs: DataFrame) -> ByteNet | None:
             yield pa.RecordBatch.from_pydict({"window": [r[0] for r in rows], "lang": [r[1] for r in rows]},
                                              pa.schema([("window", pa.binary()), ("lang", pa.string())]))
 
-    rows = sorted(map(tuple, known.where(draw < chance).mapInArrow(cut, "window binary, lang string").collect()))
+    rows = sorted(map(tuple, known.where(draw < chance).distinct().mapInArrow(cut, "window binary, lang string").collect()))
     labels = sorted({lang for _, lang in rows})
     if not labels:
         return None
@@ -140,7 +137,7 @@ def identify_languages(docs: DataFrame, learn_from: Column) -> DataFrame:
             found = []
             for text in batch.column(1):
                 text = text.as_py() or ""
-                if net is None or not _LETTER.search(text):
+                if net is None or not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.0))
                     continue
                 mean = net.probabilities(windows_of(text)).mean(axis=0)

@@ -6,11 +6,16 @@ someone is reported to have said, and one aimed at somebody each get a tag of
 their own.  They are composed into one transducer, which reads every clause
 once and keeps the heaviest tag on its path.  A text's score follows from how
 many clauses of each kind it has, with weights learned from labelled texts.
+
+The given words cover few forms of few languages.  Word beginnings that stand
+almost only in texts labelled toxic are therefore added to the grammar as
+entries with a tag of their own.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -35,14 +40,17 @@ LEXICON = {
     "report": "said says told wrote claimed quoted reported sagte schrieb dit écrit déclaré dijo escribió",
 }
 #: Tags of matched clauses with the weights that learning starts from.
-WEIGHTS = {"insult": 2.0, "aimed insult": 3.0, "aimed threat": 2.5, "threat": 0.3, "reported": 0.3, "negated": 0.1}
-#: More clauses of one kind than this add nothing to a score.
-MOST_CLAUSES = 8
+WEIGHTS = {"insult": 2.0, "aimed insult": 3.0, "aimed threat": 2.5, "threat": 0.3, "reported": 0.3, "negated": 0.1, "learned": 2.0}
+#: Lengths of learned word beginnings, and how many texts must have one, at least this share of them toxic.
+BEGINNINGS, LEAST_TEXTS, LEAST_SHARE = range(3, 9), 8, 0.98
+#: The most frequent entries up to this number are learned.
+MOST_ENTRIES = 5_000
+#: Words whose tags a task remembers before it starts afresh.
+REMEMBERED = 200_000
 
 _TAGS = {word: tag for tag, words in LEXICON.items() for word in words.split()}
-_TRIGGERS = frozenset(w for w, tag in _TAGS.items() if tag in ("insult", "threat"))
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:,\n]")
-_SYMBOLS = ("other", *LEXICON, "aimed insult", "aimed threat", "reported", "negated")
+_SYMBOLS = ("other", *LEXICON, "aimed insult", "aimed threat", "reported", "negated", "learned")
 
 #: ``(state, tag) -> (next state, tag written)``; state 0 starts a clause.
 Transducer = dict[tuple[int, str], tuple[int, str]]
@@ -74,22 +82,76 @@ def grammar() -> Transducer:
     return compose(compose(negated, reported), aimed)
 
 
+class Matcher:
+    """Matches clauses with the grammar and ``entries``, word beginnings learned from toxic texts."""
+
+    def __init__(self, entries: frozenset[str] = frozenset()):
+        self._entries, self._tags, self._triggers = entries, dict(_TAGS), set()
+        self._forget()
+
+    def _forget(self) -> None:
+        self._tags = dict(_TAGS)
+        self._triggers = {w for w, tag in _TAGS.items() if tag in ("insult", "threat")}
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self._tags) + len(words) > REMEMBERED:
+            self._forget()
+        for word in words.difference(self._tags):
+            known = any(word[:n] in self._entries for n in BEGINNINGS)
+            self._tags[word] = "learned" if known else "other"
+            if known:
+                self._triggers.add(word)
+
+    def clauses(self, text: str | None) -> list[int]:
+        """How many clauses of ``text`` match with each tag in ``WEIGHTS`` as their heaviest."""
+        counts = dict.fromkeys(WEIGHTS, 0)
+        tokens = _TOKEN.findall((text or "").lower())
+        words = set(tokens)
+        self._learn(words)
+        if not self._triggers.isdisjoint(words):
+            steps, tags, state, best = grammar(), self._tags, 0, None
+            for token in [*tokens, "."]:
+                if token in ".!?;:,\n":
+                    if best:
+                        counts[best] += 1
+                    state, best = 0, None
+                    continue
+                state, tag = steps[state, tags.get(token, "other")]
+                if tag in WEIGHTS and (best is None or WEIGHTS[tag] > WEIGHTS[best]):
+                    best = tag
+        return list(counts.values())
+
+
 def matched_clauses(text: str | None) -> list[int]:
-    """How many clauses of ``text`` match with each tag in ``WEIGHTS`` as their heaviest."""
-    counts = dict.fromkeys(WEIGHTS, 0)
-    tokens = _TOKEN.findall((text or "").lower())
-    if not _TRIGGERS.isdisjoint(tokens):
-        steps, state, best = grammar(), 0, None
-        for token in [*tokens, "."]:
-            if token in ".!?;:,\n":
-                if best:
-                    counts[best] += 1
-                state, best = 0, None
-                continue
-            state, tag = steps[state, _TAGS.get(token, "other")]
-            if tag in WEIGHTS and (best is None or WEIGHTS[tag] > WEIGHTS[best]):
-                best = tag
-    return [min(n, MOST_CLAUSES) for n in counts.values()]
+    """How many clauses of ``text`` match the grammar without learned entries."""
+    return Matcher().clauses(text)
+
+
+def learn_entries(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
+    """Word beginnings that mark toxic texts, counted once per text over all labelled ones.
+
+    Of beginnings that stand in nearly the same texts, the longest is taken.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {0: Counter(), 1: Counter()}
+        for batch in batches:
+            for text, toxic in zip(*map(pa.Array.to_pylist, batch.columns)):
+                words = set(_TOKEN.findall(text.lower())).difference(_TAGS)
+                seen[int(toxic > 0)].update({w[:n] for w in words for n in BEGINNINGS if len(w) >= n})
+        for toxic, found in seen.items():
+            rows = [(w, n) for w, n in found.items() if toxic or w in seen[1] or n >= LEAST_TEXTS]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([w for w, _ in rows], pa.string()), pa.array([n * toxic for _, n in rows], pa.int64()),
+                 pa.array([n * (1 - toxic) for _, n in rows], pa.int64())], ["word", "toxic", "clean"])
+
+    labelled = docs.select("doc_id", "text").where("text is not null").join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
+    totals = labelled.select("text", "toxic").mapInArrow(count, "word string, toxic bigint, clean bigint").groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    marked = totals.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
+    found = dict(marked.select("word", "toxic").orderBy(F.desc("toxic"), "word").limit(MOST_ENTRIES).collect())
+    shorter = {w[:n] for w, toxic in found.items() for n in BEGINNINGS if n < len(w) and toxic >= 0.9 * found.get(w[:n], 2 * toxic)}
+    return frozenset(found.keys() - shorter)
 
 
 def _fit(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
@@ -117,19 +179,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     row: ``doc_id``, ``score`` and ``clauses`` (matched clauses by kind, as in ``WEIGHTS``).
 
     Null and empty texts match nothing and get the score of texts without a match.
-    Null labels teach nothing; without any labels the starting weights hold.
+    Null labels teach nothing; without any labels the starting weights hold.  Repeated rows
+    get equal scores and teach once each.  An empty table gives an empty result.
     """
+    entries = learn_entries(docs, labels)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(entries)
         for batch in batches:
-            found = [matched_clauses(text.as_py()) for text in batch.column(1)]
+            found = [matcher.clauses(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "clauses"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    matched = cut_lineage(docs.select("doc_id", "text").mapInArrow(match, f"doc_id {kind}, clauses array<int>"), "matched_clauses")
-    rows = matched.join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id").groupBy("clauses").agg(
-        F.sum("toxic"), F.sum(1 - F.col("toxic"))).orderBy("clauses").collect()
+    matched = docs.select("doc_id", "text").mapInArrow(match, f"doc_id {kind}, clauses array<int>")
+    # The number of binary digits: every further clause counts, ever less, and few combinations arise.
+    levels = F.transform("clauses", lambda n: F.when(n > 0, F.length(F.bin(n))).otherwise(0))
+    matched = cut_lineage(matched.withColumn("levels", levels), "matched_clauses")
+    rows = matched.join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id").groupBy("levels").agg(
+        F.sum("toxic"), F.sum(1 - F.col("toxic"))).orderBy("levels").collect()
     x = np.array([r[0] for r in rows], float).reshape(len(rows), len(WEIGHTS))
     *weights, intercept = _fit(x, np.array([r[1] for r in rows], float), np.array([r[2] for r in rows], float)).tolist()
-    total = sum((F.col("clauses")[i] * w for i, w in enumerate(weights)), F.lit(intercept))
+    total = sum((F.col("levels")[i] * w for i, w in enumerate(weights)), F.lit(intercept))
     return matched.select("doc_id", (1 / (1 + F.exp(-total))).alias("score"), "clauses")

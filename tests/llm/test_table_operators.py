@@ -112,11 +112,15 @@ def test_pipeline_stages_without_unique_ids(spark, tmp_path):
     words = [f"{('river', 'stone', 'cloud')[i % 3]}{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}" for i in range(600)]
     a, b, c, leak = (" ".join(words[i : i + 80]) for i in (0, 100, 200, 300))
     rows = [(1, a), (1, a), (None, a), (2, b), (2, "12 34"), (2, leak), (None, "56 78"), (None, c), (None, leak + " more")]
-    docs = spark.createDataFrame([(i, t, "en", len(t)) for i, t in rows], "doc_id bigint, text string, lang string, n_chars bigint")
+    names = ("row", "given", "given_id", "learned", "n_words", "kept_text", "lang_pred")
+    docs = spark.createDataFrame([(i, t, "en", len(t), *names) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, n_chars bigint, " + ", ".join(f"{n} string" for n in names))
     spark.createDataFrame([(1, " ".join(words[310:325]))], "item_id bigint, text string").write.parquet(os.path.join(tmp_path, "benchmark.parquet"))
     for _, stage in STAGES[:4]:
         docs = stage(spark, docs, str(tmp_path))
-    assert sorted((r.text, r.doc_id) for r in docs.collect()) == sorted([(a, 1), (b, 2), (c, None)])
+    kept = docs.collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([(a, 1), (b, 2), (c, None)])
+    assert all(tuple(r)[4:] == names for r in kept)
 
 
 def test_large_products_are_exact():

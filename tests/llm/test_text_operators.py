@@ -16,7 +16,7 @@ from salesmatch.llm.license_scan import Automaton, scan_licenses, words_in
 from salesmatch.llm.near_dedup import near_duplicates
 from salesmatch.llm.substring_dedup import remove_repeats
 from salesmatch.llm.tokenization import SPLIT_PATTERN, decode_ids, encode_texts, read_vocabulary
-from salesmatch.llm.toxicity import matched_clauses, score_toxicity
+from salesmatch.llm.toxicity import learn_entries, matched_clauses, score_toxicity
 
 SCHEMA = "doc_id bigint, text string, lang string, key string, size int, score double"
 
@@ -188,3 +188,21 @@ def test_abuse_beside_other_marks_and_in_capitals():
     # Invented abuse, next to punctuation outside ASCII and with accented capitals.
     for text in ["¡idiota!", "«connard»", "“idiot”", "IMBÉCIL", "idiot…"]:
         assert matched_clauses(text) == matched_clauses("idiot") != matched_clauses("calm"), text
+
+
+def test_word_beginnings_of_toxic_texts_are_learned(spark):
+    # Invented words: every toxic text has some form of one stem, and none of them is in the lexicon.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abdeilmnorst", k=rng.randint(3, 8)))
+    rows = [(i, " ".join([*(word() for _ in range(30)), *(["vequz" + word()] if i % 4 == 0 else []), *(word() for _ in range(9))]), int(i % 4 == 0)) for i in range(400)]
+    data = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    entries = learn_entries(data.drop("toxic"), data.drop("text").where("doc_id < 200"))
+    assert "vequz" in entries and not {"veq", "vequ"} & entries
+    scores = {r.doc_id: r.score for r in score_toxicity(data.drop("toxic"), data.drop("text").where("doc_id < 200")).collect()}
+    unseen = [(scores[i] >= 0.7) == bool(toxic) for i, _, toxic in rows if i >= 200]
+    assert sum(unseen) >= 190
+
+
+def test_digits_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "Ein Satz", "de"), (2, "² ½ ٣", None)], "doc_id int, text string, lang string")
+    assert by_id(identify_languages(docs, F.lit(True)))[2].lang_pred == "und"
