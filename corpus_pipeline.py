@@ -7,62 +7,81 @@ costs no more than the stage at work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmatch.config import cut_lineage
 from salesmatch.llm.decontaminate import find_contamination
 from salesmatch.llm.language_id import UNKNOWN, identify_languages
 from salesmatch.llm.near_dedup import near_duplicates
-from salesmatch.llm.queries import held_out
 from salesmatch.llm.substring_dedup import remove_repeats
 from salesmatch.llm.tokenization import decode_ids, encode_texts, read_vocabulary
 from salesmatch.sources.tables import read_table
 
 
-def number_rows(docs: DataFrame) -> DataFrame:
-    """Store ``docs`` with a unique ``doc_id`` for every row, and the given one as ``given_id``.
+#: Near duplicates share this share of their shingles, in percent.
+SIMILARITY = 80
 
-    The numbers rise with the given ids; rows without one come last.
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``doc_id`` that is unique and never null, so that stages can decide on rows.
+
+    Also returns ``text``, ``lang`` and all given columns but the text in the struct ``given``,
+    where their names cannot clash.  Ids that are unique already stay; else rows are numbered in
+    the order of their ids, those without one last, and stored.
     """
+    given = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("given")
+    rows = docs.select("doc_id", "text", "lang", given)
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return rows
     number = F.monotonically_increasing_id()
-    in_order = docs.withColumn("row", number).orderBy(F.col("doc_id").asc_nulls_last(), "row").drop("row")
-    return cut_lineage(in_order.withColumnRenamed("doc_id", "given_id").withColumn("doc_id", number), "numbered_documents")
+    in_order = rows.withColumn("row", number).orderBy(F.col("doc_id").asc_nulls_last(), "row").drop("row")
+    return cut_lineage(in_order.withColumn("doc_id", number), "numbered_documents")
+
 
+def as_given(rows: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The documents behind ``keyed`` rows, with some columns ``changed``."""
+    given = {c: F.col("text") if c == "text" else F.col("given")[c] for c in columns}
+    return rows.select(*[(changed.get(c, value)).alias(c) for c, value in given.items()])
 
-def with_given_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Undo ``number_rows``."""
-    return rows.drop("doc_id").withColumnRenamed("given_id", "doc_id").select(columns)
+
+def without(rows: DataFrame, rejected: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents behind ``keyed`` rows that are not ``rejected``.
+
+    The rejected ids are stored first, so that Spark knows their size and shuffles no texts if they are few.
+    """
+    ids = cut_lineage(rejected.select("doc_id"), "rejected_documents")
+    return as_given(rows.select("doc_id", "text", "given").join(ids, "doc_id", "left_anti"), columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a recognisable language."""
-    rows = number_rows(docs.withColumn("learned", ~held_out()))
-    rejected = identify_languages(rows, learn_from=F.col("learned")).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < 0.5))
-    return with_given_ids(rows.join(rejected.select("doc_id"), "doc_id", "left_anti"), docs.columns)
+    """Drop documents without a recognisable language: those without text or without a letter."""
+    rows = keyed(docs)
+    learned = F.crc32(F.col("given.doc_id").cast("string").cast("binary")) % 3 != 1
+    found = identify_languages(rows, learn_from=F.coalesce(learned, F.lit(True)))
+    return without(rows, found.where(F.col("lang_pred") == UNKNOWN), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    rows = number_rows(docs)
-    copies = near_duplicates(rows).where("not kept").select("doc_id")
-    return with_given_ids(rows.join(copies, "doc_id", "left_anti"), docs.columns)
+    rows = keyed(docs)
+    return without(rows, near_duplicates(rows, SIMILARITY).where("not kept"), docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents of which nothing is left go."""
-    left = remove_repeats(number_rows(docs)).where("n_removed = 0 or n_removed < n_words")
+    left = remove_repeats(keyed(docs).drop("lang")).where("n_removed = 0 or n_removed < n_words")
     cut = F.col("n_removed") > 0
-    text = F.when(cut, F.col("kept_text")).otherwise(F.col("text"))
-    n_chars = F.when(cut, F.length("kept_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return with_given_ids(left.withColumns({"text": text, "n_chars": n_chars}), docs.columns)
+    changed = {"text": F.when(cut, F.col("kept_text")).otherwise(F.col("text"))}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(cut, F.length("kept_text")).otherwise(F.col("given.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return as_given(left, docs.columns, **changed)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    rows = number_rows(docs)
-    hit = find_contamination(rows, read_table(spark, folder, "benchmark")).where("n_hit > 0").select("doc_id")
-    return with_given_ids(rows.join(hit, "doc_id", "left_anti"), docs.columns)
+    rows = keyed(docs)
+    return without(rows, find_contamination(rows, read_table(spark, folder, "benchmark")).where("n_hit > 0"), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
