@@ -18,7 +18,6 @@ import os
 import struct
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,8 +27,10 @@ from salesmatch.llm.words import in_one_struct
 
 #: The split pattern that the rank vocabularies are meant for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pre-tokens that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+#: A task remembers encoded pre-tokens with up to so many characters in total, about 50 MB, before it starts afresh.
+REMEMBERED_CHARACTERS = 1_000_000
+#: Texts with about so many bytes are encoded or decoded at once, so that results stay small beside the batch.
+BLOCK_BYTES = 1 << 22
 
 #: The character of every byte, none of which sentencepiece treats as space.
 _CHARACTERS = "".join(map(chr, range(0x100, 0x200)))
@@ -94,15 +95,18 @@ class Encoder:
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._tokens = {self._pieces.id_to_piece(i): _packed([i]) for i in range(self._pieces.unk_id())}
         self._known: dict[str, bytes] = {}
+        self._room = REMEMBERED_CHARACTERS
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
         parts, known = self._split(text), self._known
         new = set(parts).difference(known)
         if new:
-            if len(known) + len(new) > REMEMBERED:
+            self._room -= sum(map(len, new))
+            if self._room < 0:
                 known = self._known = {}
                 new = set(parts)
+                self._room = REMEMBERED_CHARACTERS - sum(map(len, new))
             pieces = {part: _characters(part.encode()) for part in new}
             # A pre-token that is a token stays one, reachable by merges or not.
             known.update((part, self._tokens[piece]) for part, piece in pieces.items() if piece in self._tokens)
@@ -111,10 +115,11 @@ class Encoder:
         return b"".join(map(known.__getitem__, parts))
 
 
-@lru_cache(maxsize=2)
-def _encoder(model: bytes) -> Encoder:
-    """One encoder per model and worker process."""
-    return Encoder(model)
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows of about ``BLOCK_BYTES`` each, one row at least."""
+    for batch in batches:
+        rows = max(1, BLOCK_BYTES * batch.num_rows // max(1, batch.nbytes))
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
 
 
 def encode_texts(docs: DataFrame, vocabulary: list[bytes], text: str = "text") -> DataFrame:
@@ -126,8 +131,8 @@ def encode_texts(docs: DataFrame, vocabulary: list[bytes], text: str = "text") -
     model = model_bytes(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model)
-        for batch in batches:
+        encoder = Encoder(model)
+        for batch in _blocks(batches):
             ids = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
             offsets = array("i", [0])
             for one in ids:
@@ -145,7 +150,7 @@ def decode_ids(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     """Add ``decoded``: the bytes that the ``token_ids`` stand for; null ids give null."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches):
             ids = batch.column(1)
             texts = [b"".join(map(vocabulary.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else None for x in ids]
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.binary())], ["input", "token_ids", "decoded"])
