@@ -17,7 +17,7 @@ import codecs
 import os
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -122,18 +122,27 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
 
 
-def encode_texts(docs: DataFrame, vocabulary: list[bytes], text: str = "text") -> DataFrame:
+def _decoded(ids: Iterable[int], vocabulary: list[bytes]) -> bytes:
+    return b"".join(map(vocabulary.__getitem__, ids))
+
+
+def encode_texts(docs: DataFrame, vocabulary: list[bytes], text: str = "text", verify: bool = False) -> DataFrame:
     """Add ``token_ids``: the ids of each whole text, without special tokens.
 
     Null and empty texts have no ids.  All rows and other columns stay as they
-    are, whatever their names; a column named ``token_ids`` is replaced.
+    are, whatever their names; a column named ``token_ids`` is replaced.  With
+    ``verify``, the ids are decoded again in the same task, and it is an error if
+    they do not give their text.
     """
     model = model_bytes(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
         for batch in _blocks(batches):
-            ids = [encoder.encode(t.as_py() or "") for t in batch.column(1)]
+            texts = [t.as_py() or "" for t in batch.column(1)]
+            ids = [encoder.encode(t) for t in texts]
+            if verify and any(_decoded(array("i", one), vocabulary) != t.encode() for one, t in zip(ids, texts)):
+                raise ValueError("token ids do not decode to their text")
             offsets = array("i", [0])
             for one in ids:
                 offsets.append(offsets[-1] + len(one) // offsets.itemsize)
@@ -152,7 +161,7 @@ def decode_ids(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _blocks(batches):
             ids = batch.column(1)
-            texts = [b"".join(map(vocabulary.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else None for x in ids]
+            texts = [_decoded(x.values.to_numpy().tolist(), vocabulary) if x.is_valid else None for x in ids]
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.binary())], ["input", "token_ids", "decoded"])
 
     packed = encoded.select(in_one_struct(encoded, ["token_ids", "decoded"]).alias("input"), "token_ids")
