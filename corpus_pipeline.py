@@ -15,7 +15,7 @@ from salesmatch.llm.decontaminate import find_contamination
 from salesmatch.llm.language_id import UNKNOWN, identify_languages
 from salesmatch.llm.near_dedup import near_duplicates
 from salesmatch.llm.substring_dedup import remove_repeats
-from salesmatch.llm.tokenization import decode_ids, encode_texts, read_vocabulary
+from salesmatch.llm.tokenization import encode_texts, read_vocabulary
 from salesmatch.sources.tables import read_table
 
 
@@ -86,11 +86,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add token ids, checked by decoding them again."""
-    vocabulary = read_vocabulary()
-    done = decode_ids(encode_texts(docs, vocabulary), vocabulary)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    checked = F.when(same, F.col("token_ids")).otherwise(F.raise_error(F.lit("token ids do not decode to their text")))
-    return done.select(*docs.columns, checked.alias("token_ids"))
+    return encode_texts(docs, read_vocabulary(), verify=True)
 
 
 STAGES = [
