@@ -16,7 +16,10 @@ def json_fields(text: Column | str, ddl: str) -> Column:
     other values come back as their JSON text.  Parsing once per column
     replaces one path lookup per field.
     """
-    # As the only element of an array, an object with text after its closing brace does not parse.
-    alone = F.from_json(F.concat(F.lit("["), col_of(text), F.lit("]")), f"array<struct<{ddl}>>",
-                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.when(F.size(alone) == 1, alone[0])
+    # As the only element of an array, an object with text after its closing brace does not parse,
+    # unless that text closes the array itself; as a field of an object it then does not parse either.
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    alone = F.from_json(F.concat(F.lit("["), col_of(text), F.lit("]")), f"array<struct<{ddl}>>", options)
+    field = F.from_json(F.concat(F.lit('{"value":'), col_of(text), F.lit("}")), f"value struct<{ddl}>", options)["value"]
+    closes = F.rlike(col_of(text), F.lit(r"\}\s*\]"))
+    return F.when((F.size(alone) == 1) & (~closes | field.isNotNull()), alone[0])

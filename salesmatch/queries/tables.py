@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmatch.config import unique_name, work_folder
+from salesmatch.config import cut_lineage, unique_name, work_folder
 from salesmatch.plans.users import create_and_append_users, export_partitioned, migrate_users
 from salesmatch.sources.catalog import show_properties
 from salesmatch.sources.tables import read_table, row_count_and_columns
@@ -71,7 +71,7 @@ def staff_join_export(spark: SparkSession, folder: str) -> DataFrame:
     """Staff ages joined to departments on the exact name, written as headed CSV."""
     ages = read_table(spark, folder, "staff_ages")
     departments = read_table(spark, folder, "staff_departments")
-    joined = ages.join(departments, "name", "inner").select("name", "staff_id", "age", "department")
+    joined = cut_lineage(ages.join(departments, "name", "inner").select("name", "staff_id", "age", "department"), "staff_with_departments")
     write_csv(joined, work_folder(spark, "staff_departments_joined"))
     return joined
 

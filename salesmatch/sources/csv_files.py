@@ -38,14 +38,17 @@ CSV_OPTIONS = {
 
 
 def read_raw_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read every non-empty line of the CSV files under ``path`` as text fields.
+    """Read every non-empty line of the CSV files under ``path`` but each file's first as text fields.
 
-    Spark's CSV file reader would drop lines of only spaces, so lines are read
-    as text.  Header lines, which hold the column names themselves, are left out.
+    Spark's CSV file reader would drop lines of only spaces, so lines are read as text.
+    A file's first line is the first that its first block gives, whatever it says.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).where("value <> ''")
-    fields = lines.select(F.from_csv("value", RAW_INVOICE_DDL, CSV_OPTIONS).alias("raw")).select("raw.*")
-    return fields.where(~F.col("InvoiceNo").eqNullSafe("InvoiceNo"))
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"))
+    headers = lines.where("block = 0").groupBy("file").agg(F.min("line").alias("line")).select("line")
+    data = lines.join(headers, "line", "left_anti").where("value <> ''")
+    return data.select(F.from_csv("value", RAW_INVOICE_DDL, CSV_OPTIONS).alias("raw")).select("raw.*")
 
 
 def type_invoice_fields(raw: DataFrame, timestamp_format: str | None = None) -> dict:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from salesmatch.functions.records import json_fields
 from salesmatch.operators.landed_lines import split_bad_lines
 from salesmatch.sources.csv_files import read_invoice_csv
 
@@ -94,3 +95,20 @@ def test_strict_number_parsers(spark):
     assert got["99999999999999999999"][:2] == (None, None)
     assert got["1e3"] == (None, None, 1000.0) and got[".5"] == (None, None, 0.5)
     assert got["NaN"] == (None, None, None) and got[""] == (None, None, None) and got[None] == (None, None, None)
+
+
+def test_the_first_line_of_every_file_is_its_header_and_no_other(spark, scratch_dir):
+    # Made-up invoice files: one with other header names, one with a later line like a header.
+    names = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    files = {"a.csv": ["No,Code,Text,Units,Time,Price,Customer,Land", "1,A,x,1,,1,1,UK"], "b.csv": [names, "2,B,x,1,,1,1,UK", names, "", "3,C"], "c.csv": [names]}
+    for name, lines in files.items():
+        with open(os.path.join(scratch_dir, name), "w") as out:
+            out.write("\n".join(lines))
+    codes = sorted(r["StockCode"] for r in read_invoice_csv(spark, scratch_dir).collect())
+    assert codes == ["A", "B", "C", "StockCode"]
+
+
+def test_json_with_anything_after_its_closing_brace_does_not_parse(spark):
+    texts = ['{"a":"x"}', ' {"a":"x"} ', '{"a":"x"}] tail', '{"a":"x"}} tail', '{"a":"x"} {"a":"y"}', '{"a":"x"}, {"a":"y"}', '{"a":"x"}] {}', '{"a":"x}]"}']
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_fields("t", "a string")["a"].alias("a")).collect()
+    assert [r["a"] for r in rows] == ["x", "x", None, None, None, None, None, "x}]"]
