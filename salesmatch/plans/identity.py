@@ -19,7 +19,8 @@ from salesmatch.operators.matching import match, match_detail, matched_keys, ove
 from salesmatch.operators.normalize import consumer_keys, flatten, long_form, standardize
 from salesmatch.sources.writers import write_csv
 
-STAGES = ("consumer_long_form", "partner_flat", "partner_standardized", "match_pairs", "match_detail", "overlap")
+#: Folders of the exports: long form, flattened and standardised partners, match pairs, match detail and overlap.
+STAGES = ("consumer_data", "provider_data", "provider_standardized", "setup_data", "detail_data", "final_result")
 
 OVERLAP_DDL = "match_elements string, omni_id_count bigint, partner_id_count bigint"
 
@@ -40,22 +41,22 @@ def run_identity_resolution(spark: SparkSession, consumers: DataFrame, partners:
 
     The returned report is read back from its export.
     """
-    write_csv(long_form(consumers), exports.path("consumer_long_form"))
-    write_csv(flatten(partners), exports.path("partner_flat"))
+    write_csv(long_form(consumers), exports.path("consumer_data"))
+    write_csv(flatten(partners), exports.path("provider_data"))
     std = standardize(partners).persist(StorageLevel.MEMORY_AND_DISK)
     pairs = detail = None
     try:
-        write_csv(std, exports.path("partner_standardized"))
+        write_csv(std, exports.path("provider_standardized"))
         pairs = match(consumer_keys(consumers), std, rules).persist(StorageLevel.MEMORY_AND_DISK)
-        write_csv(pairs, exports.path("match_pairs"))
+        write_csv(pairs, exports.path("setup_data"))
         detail = match_detail(pairs).persist(StorageLevel.MEMORY_AND_DISK)
-        write_csv(detail, exports.path("match_detail"))
-        write_csv(overlap(detail), exports.path("overlap"))
+        write_csv(detail, exports.path("detail_data"))
+        write_csv(overlap(detail), exports.path("final_result"))
     finally:
         for df in (std, pairs, detail):
             if df is not None:
                 df.unpersist()
-    return spark.read.schema(OVERLAP_DDL).option("header", True).csv(exports.path("overlap"))
+    return spark.read.schema(OVERLAP_DDL).option("header", True).csv(exports.path("final_result"))
 
 
 def match_clusters(pairs: DataFrame) -> DataFrame:

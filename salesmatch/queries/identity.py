@@ -11,11 +11,16 @@ theta joins (no substring keys), over the same tables registered as views.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmatch.config import cut_lineage, work_folder
 from salesmatch.operators import matching, normalize
-from salesmatch.plans.identity import IdentityExports, cluster_records, run_identity_resolution
+from salesmatch.operators.persons import master_persons
+from salesmatch.plans.identity import STAGES, IdentityExports, cluster_records, run_identity_resolution
+from salesmatch.sources.csv_files import column_profile, read_exported_csv
 from salesmatch.sources.tables import read_table
 from salesmatch.sources.writers import write_csv
 
@@ -147,6 +152,23 @@ SELECT DISTINCT id AS omni_id FROM consumer_records
 WHERE id NOT IN (SELECT omni_id FROM ({ALL_RULE_PAIRS_SQL}))
 """
 
+MASTER_PERSONS_SQL = f"""
+WITH clusters AS MATERIALIZED (SELECT * FROM ({MATCH_CLUSTERS_SQL})),
+records AS (SELECT 'consumer' AS side, * FROM consumer_records UNION ALL BY NAME SELECT 'partner' AS side, * FROM partner_records),
+persons AS (SELECT coalesce(cluster_id, records.side[1] || ':' || id) AS person_id, phone_number, name, address, email
+            FROM records LEFT JOIN clusters ON records.side = clusters.side AND id = record_id),
+fields AS (SELECT person_id, 'phone_number' AS field, phone_number AS value FROM persons
+           UNION ALL SELECT person_id, 'email', email FROM persons
+           UNION ALL SELECT person_id, 'name', CASE WHEN json_valid(name) AND json_type(name) = 'OBJECT' THEN name END FROM persons
+           UNION ALL SELECT person_id, 'address', CASE WHEN json_valid(address) AND json_type(address) = 'OBJECT' THEN address END FROM persons),
+best AS (SELECT person_id, field, value FROM fields WHERE trim(value) <> '' GROUP BY person_id, field, value
+         QUALIFY row_number() OVER (PARTITION BY person_id, field ORDER BY count(*) DESC, value) = 1),
+counts AS (SELECT person_id, count(*) AS record_count FROM persons GROUP BY 1)
+SELECT person_id, record_count, max(value) FILTER (field = 'phone_number') AS phone_number, max(value) FILTER (field = 'name') AS name,
+       max(value) FILTER (field = 'address') AS address, max(value) FILTER (field = 'email') AS email
+FROM counts LEFT JOIN best USING (person_id) GROUP BY ALL
+"""
+
 # ---------------------------------------------------------------- queries
 
 
@@ -271,3 +293,17 @@ def identity_unmatched_consumers(spark: SparkSession, folder: str) -> DataFrame:
 def identity_match_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Consumer and partner ids grouped into persons by chains of matches."""
     return cluster_records(*_one_sided(spark, folder))
+
+
+def identity_master_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per person from both feeds, with each person's most frequent phone, name, address and email."""
+    clusters = identity_match_clusters(spark, folder)
+    return master_persons(_consumers(spark, folder), _partners(spark, folder), clusters)
+
+
+def identity_export_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The identity job's six exports read back, with each column's rows, NULLs, empty strings and characters."""
+    exports = IdentityExports(work_folder(spark, "identity_run"))
+    run_identity_resolution(spark, _consumers(spark, folder), _partners(spark, folder), exports)
+    profiles = [column_profile(read_exported_csv(spark, exports.path(stage))).select(F.lit(stage).alias("export"), "*") for stage in STAGES]
+    return reduce(DataFrame.unionByName, profiles)

@@ -15,6 +15,8 @@ Fields past the eighth are ignored and missing fields are NULL.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,25 @@ def read_raw_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
     return data.select(F.from_csv("value", RAW_INVOICE_DDL, CSV_OPTIONS).alias("raw")).select("raw.*")
 
 
+def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``writers.write_csv`` wrote, every column as text and every value unchanged.
+
+    Spark takes a field for NULL if it equals the text that stands for NULL, so that is a new
+    text in every call: a field of nothing is then NULL and two double quotes are an empty string.
+    """
+    exact = {"header": True, "multiLine": True, "escape": '"', "nullValue": uuid.uuid4().hex, "emptyValue": "",
+             "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return spark.read.options(**exact).csv(path)
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column of text its ``position``, name, rows, NULLs, empty strings and characters, in one pass over ``rows``."""
+    columns = [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.count("*").alias("row_count"),
+                        F.count_if(F.col(f"`{c}`").isNull()).alias("null_count"), F.count_if(F.col(f"`{c}`") == "").alias("empty_count"),
+                        F.coalesce(F.sum(F.length(f"`{c}`")), F.lit(0)).alias("char_count")) for i, c in enumerate(rows.columns, 1)]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def type_invoice_fields(raw: DataFrame, timestamp_format: str | None = None) -> dict:
     """Typed invoice columns from text fields, by the strict rules of this module."""
     patterns = timestamp_format or CSV_TIMESTAMP_FORMATS

@@ -21,10 +21,14 @@ def balance_for_write(df: DataFrame, partition_cols: Sequence[str] = ()) -> Data
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", keep_spaces: bool = True) -> None:
-    """Write headed CSV.  Leading and trailing spaces of values are kept by default."""
+    """Write headed CSV.  Leading and trailing spaces of values are kept by default.
+
+    NULL is written as nothing and an empty string as two double quotes; a quote inside a value is doubled.
+    """
     (
         df.write.mode(mode)
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", not keep_spaces)
         .option("ignoreTrailingWhiteSpace", not keep_spaces)
         .csv(path)

@@ -59,8 +59,8 @@ def test_identity_run_exports_every_stage(spark, scratch_dir):
         files = [f for f in os.listdir(exports.path(stage)) if f.endswith(".csv")]
         text = "".join(open(os.path.join(exports.path(stage), f), encoding="utf-8").read() for f in files)
         assert text.startswith(("omni_id", "account_id", "partner_id", "match_elements")), stage
-    flat = "".join(open(os.path.join(exports.path("partner_flat"), f)).read()
-                   for f in os.listdir(exports.path("partner_flat")) if f.endswith(".csv"))
+    flat = "".join(open(os.path.join(exports.path("provider_data"), f)).read()
+                   for f in os.listdir(exports.path("provider_data")) if f.endswith(".csv"))
     assert "TOWN " in flat
 
 
