@@ -1,10 +1,8 @@
-"""Removal of passages that repeat across documents, with prefix-partitioned suffix trees.
+"""Removal of passages that repeat across documents, by hashes of whole windows.
 
 A passage is repeated if a window of ``window`` consecutive words also starts
-in a document with a smaller id.  Every window start is a suffix of its
-document, and windows are equal where their suffixes meet in a node at least
-``window`` words deep in the suffix tree of the corpus.  That tree is never
-built whole:
+in a document with a smaller id.  A window start is called a suffix here, and the hash
+of its whole window a node.  No suffix tree is built; equal nodes are found in groups:
 
 1. **Suffixes that cannot meet are left out.**  Every window has a key
    sequence, the one with the smallest hash among its sequences of half its
@@ -12,9 +10,9 @@ built whole:
    mostly share theirs, so one short list per document shows which windows can
    have a partner.  Documents with equal word sequences are reduced to one.
 2. **Prefixes split the rest into groups.**  Suffixes are grouped by their key
-   sequence, many rare ones to a group of bounded size.  Each group's subtree is
-   laid out as a sorted suffix table, in which the leaves of a deep node are
-   neighbours; the node's smallest document keeps its words.
+   sequence, many rare ones to a group of bounded size.  Each group is
+   sorted by node, so that equal windows are neighbours; the smallest document with
+   a node keeps its words.
 3. **Prefixes that stay too common are extended to the whole window.**  All
    suffixes with such a prefix are leaves of one node, whose smallest document
    is a plain aggregate.  A passage in a third of all documents therefore never
