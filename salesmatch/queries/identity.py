@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmatch.config import cut_lineage, work_folder
 from salesmatch.operators import matching, normalize
+from salesmatch.operators.one_to_one import one_to_one
 from salesmatch.operators.persons import master_persons
 from salesmatch.plans.identity import STAGES, IdentityExports, cluster_records, run_identity_resolution
 from salesmatch.sources.csv_files import column_profile, read_exported_csv
@@ -295,6 +296,11 @@ def identity_match_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_records(*_one_sided(spark, folder))
 
 
+def identity_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
+    """Each consumer with at most one partner record and each partner with at most one consumer."""
+    return one_to_one(_all_pairs(spark, folder))
+
+
 def identity_master_persons(spark: SparkSession, folder: str) -> DataFrame:
     """One record per person from both feeds, with each person's most frequent phone, name, address and email."""
     clusters = identity_match_clusters(spark, folder)
