@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmatch.operators.baskets import companions, recommendations
 from salesmatch.operators.customers import cohort_retention, rfm_scores
+from salesmatch.operators.demand import demand_forecast
 from salesmatch.operators.prices import price_periods
 from salesmatch.operators.returns import trace_returns
 from salesmatch.queries.sales import PRICE_SQL
@@ -119,3 +120,8 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which each product's usual price held, and the units sold in them."""
     return price_periods(read_table(spark, folder, "invoice_lines"))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units that each product is expected to sell in each of the coming four weeks."""
+    return demand_forecast(read_table(spark, folder, "invoice_lines"), weeks=4)
