@@ -4,7 +4,9 @@ A template is license wording with two kinds of markup: ``{words}`` may be
 left out, and ``<name:n>`` stands for any text of up to ``n`` words, such as a
 holder or a version.  All other words are mandatory.  Every template is compiled
 into an automaton over words, and a place in a text matches if the automaton
-accepts the words from there on.  Case and punctuation don't count.
+accepts the words from there on.  Of templates that match from one place the
+longest counts, so ``CC BY-SA`` is not taken for ``CC BY``.  Case and punctuation
+don't count.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from functools import cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from salesmatch.llm.license_texts import TEMPLATES
 from salesmatch.llm.words import words_in
 
 #: Short phrases that name a license by themselves.
@@ -25,20 +28,6 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: License wording with markup, and the license that it grants.
-TEMPLATES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software "
-    "{and associated documentation files} {the software} to deal in {the software} without restriction": "mit",
-    "{this work is} licensed under the apache license version 2 {0}": "apache-2",
-    "licensed under {the} {creative commons} cc by nc <version:2>": "cc-by-nc",
-    "creative commons attribution {non commercial} {noncommercial} <version:3> license": "cc-by",
-    "licensed under the gnu general public license {as published by the free software foundation} version <version:1>": "gpl",
-    "under the terms of the gnu <kind:1> general public license": "gpl",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "subject to the terms of the mozilla public license {v} {version} 2": "mpl-2",
-    "all rights reserved": "all-rights-reserved",
-}
-
 _MARKUP = re.compile(r"\{(?P<optional>[^}]*)\}|<\w+:(?P<any>\d+)>|(?P<word>[^\s{}<>]+)")
 
 
@@ -105,6 +94,14 @@ def _matches(words: list[bytes], by_word: dict[bytes, list[tuple[Automaton, str]
     return [(i, n, label) for i in starts for automaton, label in by_word.get(words[i], ()) if (n := automaton.match(words, i))]
 
 
+def _longest(matches: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The matches that no longer one from the same place replaces."""
+    most: dict[int, int] = {}
+    for i, n, _ in matches:
+        most[i] = max(n, most.get(i, 0))
+    return [match for match in matches if match[1] == most[match[0]]]
+
+
 def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES) -> DataFrame:
     """Find license phrases and templates in whole texts.
 
@@ -127,7 +124,7 @@ def scan_licenses(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templat
             for text in batch.column(1):
                 words = words_in(text.as_py())
                 starts = [i for i, w in enumerate(words) if w in first_words]
-                base, more = _matches(words, by_phrase, starts), _matches(words, by_template, starts)
+                base, more = _matches(words, by_phrase, starts), _longest(_matches(words, by_template, starts))
                 labels = {label for _, _, label in base}
                 places = [i for i, _, _ in base]
                 longest = max((n for _, n, _ in base + more), default=0)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from salesmatch.llm import substring_dedup
 from salesmatch.llm.decontaminate import find_contamination
 from salesmatch.llm.language_id import identify_languages
-from salesmatch.llm.license_scan import Automaton, scan_licenses, words_in
+from salesmatch.llm.license_scan import PHRASES, Automaton, scan_licenses, words_in
+from salesmatch.llm.license_texts import MIT, TEMPLATES
 from salesmatch.llm.near_dedup import near_duplicates
 from salesmatch.llm.substring_dedup import remove_repeats
 from salesmatch.llm.tokenization import SPLIT_PATTERN, decode_ids, encode_texts, read_vocabulary
 from salesmatch.llm.toxicity import learn_entries, matched_clauses, score_toxicity
+from salesmatch.sources.tables import read_table
 
 SCHEMA = "doc_id bigint, text string, lang string, key string, size int, score double"
 
@@ -154,6 +156,34 @@ def test_license_wording(spark, docs, empty):
     assert scan_licenses(docs).count() == docs.count() and scan_licenses(empty).count() == 0
 
 
+def test_no_license_is_taken_for_a_freer_one(spark):
+    filled = {label: re.sub(r"<\w+:\d+>", "the copyright holder", text) for text, label in TEMPLATES.items()}
+    mit = MIT.replace("<holders:12>", "the authors or copyright holders").replace("{", "").replace("}", "")
+    cases = {
+        "Creative Commons Attribution 4.0 International License": ["cc-by"], "Creative Commons Attribution-NonCommercial 4.0 International License": ["cc-by-nc"],
+        "Creative Commons Attribution-ShareAlike 4.0 License": ["cc-by-sa"], "Creative Commons Attribution-NoDerivs 3.0 Unported License": ["cc-by-nd"],
+        "Creative Commons Attribution-Non-Commercial-No Derivatives 2.5 License": ["cc-by-nc-nd"], "Creative Commons Attribution-Other 4.0 License": [],
+        "Licensed under CC BY 4.0.": ["cc-by"], "Licensed under CC BY-SA 4.0.": ["cc-by-sa"], "licensed under a Creative Commons CC BY-ND": ["cc-by-nd"],
+        "under the terms of the GNU Lesser General Public License": ["lgpl"], "Under the terms of the GNU General Public License": ["gpl"],
+        f"(c) A B\n{mit}\nend": ["mit"], mit.replace("free of charge", "for a fee"): [], mit.replace("all copies", "some copies"): [], mit[:400]: [],
+        filled["bsd-2"]: ["bsd-2"], filled["bsd-3"]: ["bsd-3"], filled["bsd-3"].replace("may be used", "must be used"): [], filled["bsd-2"].replace("must retain", "may drop"): [],
+    }
+    rows = spark.createDataFrame(list(enumerate(cases)), "doc_id int, text string")
+    assert {i: r.labels for i, r in by_id(scan_licenses(rows)).items()} == dict(enumerate(cases.values()))
+
+
+def test_phrase_places_equal_a_search_for_each_phrase(spark, odd_dir):
+    docs = read_table(spark, odd_dir, "documents")
+    found = sorted(map(tuple, scan_licenses(docs).select("doc_id", "n_words", "n_phrases", "first_word", "last_word", "phrase_labels").collect()))
+    want = []
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        words = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+        places = [(i, label) for phrase, label in PHRASES.items() for i in range(len(words)) if b" ".join(words[i : i + len(phrase.split())]) == phrase.encode()]
+        starts = [i for i, _ in places]
+        want.append((doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), sorted({label for _, label in places})))
+    assert found == sorted(want) and any(row[2] for row in found)
+
+
 def test_template_markup():
     automaton = Automaton("copyright {c} <holder:2> all rights")
     for text, n in [("copyright all rights", 3), ("Copyright (c) A B, all rights", 6), ("copyright a b c d all rights", 0), ("copyright all", 0)]:
