@@ -68,20 +68,31 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``call_id``, ``content``.  ``schemas``: ``tool``, ``types`` (argument name to number,
     string or boolean) and ``required`` (argument names).
 
-    Returns one row per call, and one with status ``no call`` per distinct result without one: ``conv_id``, ``call_id``, ``layer`` (its place in topological order,
-    null if it needs an absent call or itself), ``status`` and ``record`` (canonical JSON).
+    Returns one row per call, and one with status ``no call`` per distinct result without one:
+    ``conv_id``, ``call_id``, ``layer`` (its place in topological order, null if it needs an absent
+    call or itself), ``status`` and ``record`` (canonical JSON).
     Status is the first that holds of ``unknown tool``, ``invalid arguments``, ``unordered``,
     ``no result`` and ``ok``.  Arguments that are null or no JSON object are invalid.
 
-    Of repeated calls or results with one identifier the smallest counts, so every call is
-    linked once.  Calls without an identifier are kept and have no result.
+    Rows that are equal in every column count once.  Different calls that share an identifier are all
+    returned; they share a layer, after all that any of them needs, and a result.  Of different results
+    for one identifier the smallest is linked, and the others are returned with status ``other result``.
+    Calls without an identifier have no result, and no call can need them.
     """
     needs = F.coalesce("needs", F.array().cast("array<string>"))
-    calls = calls.select(*_KEYS, F.struct("tool", "arguments", needs.alias("needs")).alias("call")).groupBy(*_KEYS).agg(F.min("call").alias("call"))
-    calls = cut_lineage(calls.select(*_KEYS, "call.*"), "tool_calls")
+    calls = calls.select(*_KEYS, "tool", "arguments", needs.alias("needs")).distinct()
+    # Calls without an identifier are told apart by their content.
+    own = F.concat(F.lit("call "), F.sha2(F.to_json(F.struct("tool", "arguments", "needs")), 256))
+    calls = cut_lineage(calls.withColumn("node", F.coalesce(F.concat(F.lit("id "), "call_id"), own)), "tool_calls")
+    # A struct equals itself also where the conversation in it is null.
+    conversation = F.struct("conv_id")
+    nodes = calls.select(conversation.alias("conv_id"), F.col("node").alias("call_id"), F.explode_outer("needs").alias("need"))
+    nodes = nodes.groupBy(*_KEYS).agg(F.collect_set(F.concat(F.lit("id "), "need")).alias("needs"))
+    layers = _layers(cut_lineage(nodes, "call_needs")).toDF("conversation", "node", "layer")
     answers = results.groupBy(*_KEYS).agg(F.min("content").alias("content"))
     schemas = schemas.select("tool", "types", "required").dropDuplicates(["tool"]).withColumn("known", F.lit(True))
-    linked = calls.join(answers, _KEYS, "left").join(_layers(calls), _KEYS, "left").join(schemas, "tool", "left")
+    linked = calls.withColumn("conversation", conversation).join(answers, _KEYS, "left").join(layers, ["conversation", "node"], "left")
+    linked = linked.join(schemas, "tool", "left")
     parsed = F.try_parse_json("arguments")
     is_object = F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT"))
     linked = linked.withColumn("given", F.when(is_object, F.try_variant_get(parsed, "$", "map<string,variant>")))
@@ -89,7 +100,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
               .when(F.col("layer").isNull(), "unordered").when(F.col("content").isNull(), "no result").otherwise("ok"))
     record = F.to_json(F.struct(F.when(is_object, parsed).alias("arguments"), F.col("call_id").alias("id"), F.col("content").alias("result"), "tool"))
     linked = linked.select(*_KEYS, "layer", status.alias("status"), record.alias("record"))
-    uncalled = results.select(*_KEYS, "content").distinct().join(calls.select(*_KEYS), _KEYS, "left_anti")
-    return linked.unionByName(uncalled.select(
-        *_KEYS, F.lit(None).cast("int").alias("layer"), F.lit("no call").alias("status"),
+    called = calls.select(*_KEYS).distinct().join(answers, _KEYS).select(*_KEYS, F.struct("content").alias("linked"))
+    others = results.select(*_KEYS, "content").distinct().join(called, _KEYS, "left").where("linked is null or not linked.content <=> content")
+    return linked.unionByName(others.select(
+        *_KEYS, F.lit(None).cast("int").alias("layer"), F.when(F.col("linked").isNull(), "no call").otherwise("other result").alias("status"),
         F.to_json(F.struct(F.col("call_id").alias("id"), F.col("content").alias("result"))).alias("record")))

@@ -67,6 +67,21 @@ def test_tool_calls(spark):
     assert sorted((r.conv_id, r.call_id, r.status) for r in alone) == [(1, "a", "no call"), (1, "b", "no call"), (2, "a", "no call")]
 
 
+def test_no_call_or_result_is_lost(spark):
+    # Made-up calls without an identifier or conversation, and different ones that share an identifier.
+    rows = [(1, None, "find", '{"q":"x"}', []), (1, None, "find", '{"q":"y"}', ["a"]), (1, "a", "find", '{"q":"x"}', None), (1, "a", "find", '{"q":"y"}', ["b"]),
+            (1, "b", "find", '{"q":"x"}', []), (1, "b", "find", '{"q":"x"}', []), (None, "a", "find", '{"q":"x"}', []), (1, None, None, None, None)]
+    calls = spark.createDataFrame(rows, "conv_id int, call_id string, tool string, arguments string, needs array<string>")
+    answers = [(1, "a", "r2"), (1, "a", "r1"), (1, "a", None), (1, "b", None), (1, None, "r"), (None, "a", "r")]
+    results = spark.createDataFrame(answers, "conv_id int, call_id string, content string")
+    schemas = spark.createDataFrame([("find", {"q": "string"}, ["q"])], "tool string, types map<string,string>, required array<string>")
+    got = [(r.conv_id, r.call_id, r.layer, r.status, json.loads(r.record).get("result")) for r in link_tool_calls(calls, results, schemas).collect()]
+    assert sorted(got, key=str) == sorted([
+        (1, None, 0, "no result", None), (1, None, 2, "no result", None), (1, None, 0, "unknown tool", None), (None, "a", 0, "no result", None),
+        (1, "a", 1, "ok", "r1"), (1, "a", 1, "ok", "r1"), (1, "b", 0, "no result", None),
+        (1, "a", None, "other result", "r2"), (1, "a", None, "other result", None), (1, None, None, "no call", "r"), (None, "a", None, "no call", "r")], key=str)
+
+
 def test_tool_call_layers_equal_longest_paths(spark):
     # Made-up needs: a long chain, calls that need several others, loops of two and three, and what hangs on them.
     rng = random.Random(5)
