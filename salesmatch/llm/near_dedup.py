@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmatch.config import cut_lineage
-from salesmatch.llm.words import NON_SPACE, bit_filter, may_hold, mix, sequence_hashes, text_of_each, words_of
+from salesmatch.llm.words import NON_SPACE, bit_filter, may_hold, mix, sequence_hashes, stored_in_small_batches, text_of_each, words_of
 from salesmatch.operators.clusters import connected_components
 
 SHINGLE_WORDS = 5
@@ -131,7 +131,7 @@ def _stored_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id is not null").select("doc_id", "text", F.xxhash64("doc_id"))
-    return cut_lineage(texts.mapInArrow(collect, f"id {kind}, shingles array<bigint>"), "shingle_sets")
+    return stored_in_small_batches(texts.mapInArrow(collect, f"id {kind}, shingles array<bigint>"), "shingle_sets")
 
 
 def _alike(overlap: Column, sizes: Column, percent: int) -> Column:
@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     An empty table gives an empty result.
     """
     bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - (percent / 100) ** BAND_ROWS))
-    signed = cut_lineage(signatures(docs, bands), "signatures")
+    signed = stored_in_small_batches(signatures(docs, bands), "signatures")
     same = ["print_a", "print_b", "n_shingles"]
     classes = signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
 

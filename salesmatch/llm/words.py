@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmatch.config import cut_lineage
+
 #: Byte classes of the two word definitions: a word is a longest run of these bytes.
 NON_SPACE = np.ones(256, bool)
 NON_SPACE[[0x20, *range(0x09, 0x0E)]] = False
@@ -163,6 +165,23 @@ def in_one_struct(df: DataFrame, without: Iterable[str] = ()) -> Column:
     return F.struct(*[df[f"`{c}`"].alias(c) for c in df.columns if c not in dropped])
 
 
+#: Rows and bytes of text that a task hands to Python at a time when texts are read for their hashes.
+SMALL_BATCH = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2000", "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
+
+def stored_in_small_batches(df: DataFrame, label: str) -> DataFrame:
+    """``cut_lineage`` for tables that Python makes from texts and that leave little memory for batches of texts."""
+    conf = df.sparkSession.conf
+    before = {name: conf.get(name) for name in SMALL_BATCH}
+    try:
+        for name, value in SMALL_BATCH.items():
+            conf.set(name, value)
+        return cut_lineage(df, label)
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
 # A-Z become lower case; ASCII characters other than letters and digits separate words.
 _TO_WORDS = bytes(_LOWER_CASE[b] if LETTERS_AND_DIGITS[b] else 0x20 for b in range(256))
 
