@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from salesmatch.config import cut_lineage
-from salesmatch.llm.words import NON_SPACE, in_one_struct, mix, sequence_hashes, text_of_each, words_of
+from salesmatch.llm.words import NON_SPACE, in_one_struct, mix, sequence_hashes, stored_in_small_batches, text_of_each, words_of
 
 WINDOW = 50
 #: Suffixes in one group: about 50 MB in a task.
@@ -147,7 +147,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Documents that equal a smaller one have a single range over all their words.
     """
-    profiles = cut_lineage(_profiles(docs, window).where(F.col("n_words") >= window), "word_profiles")
+    profiles = stored_in_small_batches(_profiles(docs, window).where(F.col("n_words") >= window), "word_profiles")
     same = ["print_a", "print_b", "n_words"]
     classes = profiles.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     copies = profiles.select("doc_id", *same).join(classes, same).where("doc_id > first_id").select(
@@ -159,7 +159,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         spots.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
         .where("low < high").select("key", (F.col("n") > COMMON_DOCUMENTS).alias("common")), "shared_keys")
     wanted = spots.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    suffixes = cut_lineage(_suffixes(docs, wanted, window), "suffixes")
+    suffixes = stored_in_small_batches(_suffixes(docs, wanted, window), "suffixes")
 
     total = suffixes.agg(F.sum(F.size("nodes"))).first()[0] or 0
     groups = max(int(total // GROUP_SUFFIXES) + 1, docs.sparkSession.sparkContext.defaultParallelism)
