@@ -7,11 +7,14 @@ loop:
 
 * email and name are plain equi-joins on the keys;
 * address ("the consumer street is a substring of the partner street, and
-  city and state, or zip, agree") joins on the consumer street's first
-  ``gram`` characters against every distinct substring of that length of
-  the partner street, inside the city-and-state block and, separately,
-  inside the zip block for pairs whose city and state do not both agree.
-  The two branches are disjoint, so a pair meeting both gives one row;
+  city and state, or zip, agree") joins on the text around the consumer
+  street's first change between digits and other characters, such as the
+  end of the house number.  A partner street has only a few such places,
+  and one of them must hold the same text.  Streets without a change join on
+  their first ``gram`` characters.  Both are done inside the city-and-state
+  block and, separately, inside the zip block for pairs whose city and state
+  do not both agree.  The two branches are disjoint, so a pair meeting both
+  gives one row;
 * phone ("the consumer phone occurs in the partner's digit phone") joins
   the consumer phone against the partner phone's distinct substrings of
   the lengths that consumer phones have.
@@ -43,7 +46,7 @@ KEY_COLUMNS = {
     "phone": ["cell_phone"],
 }
 
-# Length of the street prefix used as a join key in address matching.
+# Longest piece of a street used as a join key in address matching.
 STREET_GRAM = 8
 
 # SHA-256 of the empty string: the hash every blank email shares.
@@ -82,13 +85,12 @@ def match_name(consumers: DataFrame, partners: DataFrame) -> DataFrame:
     return _pairs(c.join(p, ["first_name", "last_name"]), "name")
 
 
-def _distinct_lengths(df: DataFrame, col: str, cap: int | None = None) -> list[int]:
-    """Distinct lengths of a text column, capped at ``cap``.
+def _distinct_lengths(df: DataFrame, col: str) -> list[int]:
+    """Distinct lengths of a text column.
 
     Collected to the driver: there are at most as many values as the longest text has characters.
     """
-    n = F.length(col) if cap is None else F.least(F.length(col), F.lit(cap))
-    return sorted(r[0] for r in df.select(n.alias("n")).distinct().collect() if r[0])
+    return sorted(r[0] for r in df.select(F.length(col).alias("n")).distinct().collect() if r[0])
 
 
 def _substrings(text: str, lengths: Iterable[int]) -> Column:
@@ -104,9 +106,37 @@ def _substrings(text: str, lengths: Iterable[int]) -> Column:
     return F.array_distinct(F.flatten(per_len))
 
 
+def _one_kind(length: Column | int, text: Column) -> Column:
+    """Whether ``text`` starts with ``length`` characters that are all digits or all others."""
+    return F.length(F.regexp_extract(text, "^([0-9]+|[^0-9]+)", 1)) >= length
+
+
+def _street_pieces(street: str, changes: Iterable[tuple[int, int]], lengths: Iterable[int]) -> Column:
+    """Distinct pieces of a street that can be a consumer street's key, as an array.
+
+    ``changes`` holds the characters before and after a change between digits and
+    others, ``lengths`` those of pieces without a change.
+    """
+    def is_digit(i: Column) -> Column:
+        return F.substring(street, i, F.lit(1)).between("0", "9")
+
+    size = F.length(street)
+    places = F.when(size > 1, F.filter(F.sequence(F.lit(1), size - 1), lambda i: is_digit(i) != is_digit(i + 1)))
+
+    def around(before: int, after: int) -> Column:
+        inside = F.filter(places, lambda i: (i >= before) & (i + after <= size))
+        found = F.transform(inside, lambda i: F.substring(street, i - before + 1, F.lit(before + after)))
+        return F.coalesce(found, F.array().cast("array<string>"))
+
+    pieces = [around(*change) for change in changes]
+    if lengths:
+        pieces.append(F.filter(_substrings(street, lengths), lambda t: _one_kind(F.length(t), t)))
+    return F.array_distinct(F.concat(*pieces))
+
+
 def match_address(consumers: DataFrame, partners: DataFrame, gram: int = STREET_GRAM,
                   consumers_stored: bool = False) -> DataFrame:
-    """Address pairs.  The consumer keys are read twice (street lengths, then the join), so
+    """Address pairs.  The consumer keys are read twice (shapes of streets, then the join), so
     unless ``consumers_stored`` says they already come from a stored table they are stored once."""
     c = consumers.select(
         "omni_id", F.col("address1").alias("c_street"), F.col("city").alias("c_city"),
@@ -114,22 +144,28 @@ def match_address(consumers: DataFrame, partners: DataFrame, gram: int = STREET_
     ).where(_filled(F.col("c_street")))
     if not consumers_stored:
         c = cut_lineage(c, "consumer_address_keys")
-    lengths = _distinct_lengths(c, "c_street", gram)
-    if not lengths:
+    size, after = F.length("c_street"), gram // 2 + 1
+    first = F.length(F.regexp_extract("c_street", "^([0-9]+|[^0-9]+)", 1))
+    c = c.withColumns({"before": F.when(first < size, F.least(first, F.lit(2))).otherwise(0),
+                       "after": F.when(first < size, F.least(size - first, F.lit(after))).otherwise(F.least(size, F.lit(gram)))})
+    # At most ``3 * gram`` shapes, whatever the number of consumers.
+    shapes = sorted(map(tuple, c.select("before", "after").distinct().collect()))
+    if not shapes:
         return _no_pairs(c, "address")
-    c = c.withColumn("c_gram", F.substring("c_street", 1, gram))
+    start = F.when(F.col("before") > 0, first - F.col("before") + 1).otherwise(1)
+    c = c.withColumn("c_piece", F.substring("c_street", start, F.col("before") + F.col("after"))).drop("before", "after")
     p = partners.select(
         "partner_id", F.col("address1").alias("p_street"), F.col("city").alias("p_city"),
         F.col("state").alias("p_state"), F.col("zip").alias("p_zip"),
     ).where(_filled(F.col("p_street")))
-    p = p.withColumn("p_gram", F.explode(_substrings("p_street", lengths)))
+    p = p.withColumn("p_piece", F.explode(_street_pieces("p_street", [s for s in shapes if s[0]], [n for b, n in shapes if not b])))
     nested = F.col("p_street").contains(F.col("c_street"))
     same_place = (F.col("c_city") == F.col("p_city")) & (F.col("c_state") == F.col("p_state"))
     by_place = c.join(
         p, (F.col("c_city") == F.col("p_city")) & (F.col("c_state") == F.col("p_state"))
-        & (F.col("c_gram") == F.col("p_gram"))
+        & (F.col("c_piece") == F.col("p_piece"))
     ).where(nested)
-    by_zip = c.join(p, (F.col("c_zip") == F.col("p_zip")) & (F.col("c_gram") == F.col("p_gram"))).where(
+    by_zip = c.join(p, (F.col("c_zip") == F.col("p_zip")) & (F.col("c_piece") == F.col("p_piece"))).where(
         nested & ~F.coalesce(same_place, F.lit(False))
     )
     return _pairs(by_place, "address").unionByName(_pairs(by_zip, "address"))
@@ -180,8 +216,13 @@ def match(consumers: DataFrame, partners: DataFrame, rules: Iterable[str] = RULE
 
 
 def _key_name(rule: str) -> Column:
-    """A name for a record's key under ``rule``, equal for records that agree on all of its columns."""
-    return F.concat(F.lit(f"{rule}:"), F.sha2(F.to_json(F.struct(*KEY_COLUMNS[rule])), 256))
+    """A name for a record's key under ``rule``, equal for records that agree on all of its columns.
+
+    It is null for keys that never match, which very many records may share.
+    """
+    first = F.col(KEY_COLUMNS[rule][0])
+    name = F.concat(F.lit(f"{rule}:"), F.sha2(F.to_json(F.struct(*KEY_COLUMNS[rule])), 256))
+    return F.when(_filled(first) & (first != _BLANK_EMAIL_HASH), name)
 
 
 def matched_keys(consumers: DataFrame, partners: DataFrame,
@@ -204,7 +245,7 @@ def matched_keys(consumers: DataFrame, partners: DataFrame,
     pairs = cut_lineage(reduce(DataFrame.unionByName, found).drop("match_type"), "matched_keys")
 
     def holders(records: DataFrame, id_col: str, side: str) -> DataFrame:
-        named = records.select(id_col, F.explode(F.array(*map(_key_name, rules))).alias("key"))
+        named = records.select(id_col, F.explode(F.array(*map(_key_name, rules))).alias("key")).where("key is not null")
         return named.join(pairs.select(F.col(side).alias("key")), "key", "left_semi").select(id_col, "key")
 
     return holders(consumers, "omni_id", "consumer_key"), holders(partners, "partner_id", "partner_key"), pairs

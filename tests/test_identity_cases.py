@@ -222,3 +222,12 @@ def test_clusters_by_key_equal_clusters_of_all_pairs(spark, sf_small):
     p = normalize.standardize(read_table(spark, sf_small, "partner_records"))
     by_pairs = match_clusters(matching.match(c, p))
     assert sorted(map(tuple, cluster_records(c, p).collect())) == sorted(map(tuple, by_pairs.collect()))
+
+
+def test_streets_are_joined_on_few_pieces(spark):
+    streets = spark.createDataFrame([("1712tenkastreetapt17",), ("9elmroad",), ("broadway",), ("7",)], "street string")
+    pieces = {r.street: r.pieces for r in streets.select("street", matching._street_pieces("street", [(2, 5), (1, 5)], [7]).alias("pieces")).collect()}
+    assert pieces == {"1712tenkastreetapt17": ["12tenka", "2tenka", "tenkast", "enkastr", "nkastre", "kastree", "astreet", "streeta", "treetap", "reetapt"],
+                      "9elmroad": ["9elmro", "elmroad"], "broadway": ["broadwa", "roadway"], "7": []}
+    without_single = streets.select(matching._street_pieces("street", [(2, 5)], []).alias("pieces")).collect()
+    assert [r.pieces for r in without_single] == [["12tenka"], [], [], []]
