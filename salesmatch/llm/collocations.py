@@ -2,8 +2,7 @@
 
 A phrase can only be frequent if its parts are, so the corpus is counted three
 times: single words, pairs of frequent words, and longer phrases of frequent
-pairs.  A filter of fixed size leaves out what cannot be frequent; it never
-changes a count.
+pairs.  A filter leaves out what cannot be frequent; it never changes a count.
 
 Every task counts in a shallow trie over word ids whose leaves are hash
 containers.  A container that grows too large bursts into a deeper node.  A full
@@ -23,13 +22,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmatch.config import cut_lineage
-from salesmatch.llm.words import bit_filter, may_hold, mix, sequence_hashes, text_of_each, texts_buffer, words_of
+from salesmatch.llm.words import FILTER_BITS, bit_filter, may_hold, mix, sequence_hashes, text_of_each, texts_buffer, words_of
 
 LONGEST = 5
 #: Keys in a container before it bursts, and in a trie before a subtree is spilled: about 100 MB.
 CONTAINER_KEYS, TRIE_KEYS = 20_000, 700_000
 #: Tries branch on this many leading bytes of a key: one of the first and one of the second word's id.
 DEPTH = 2
+#: Filters have about 16 bits a phrase, and at most 2 ** 28 bits or 32 MB.
+LARGEST_FILTER = 28
+#: Phrases are first looked for in one of so many texts; a task remembers so many that it has spelled, about 50 MB.
+SHARE, SPELLED_KEYS = 16, 500_000
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -126,8 +129,9 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Pieces]:
 
 
 def _filter_of(keys: DataFrame) -> np.ndarray:
-    """Two bits for every key."""
-    return bit_filter(keys.select("key").unionByName(keys.select(F.shiftrightunsigned("key", 32).alias("key"))))
+    """Two bits for every key, in a filter that grows with the keys."""
+    size = min(LARGEST_FILTER, max(FILTER_BITS, (16 * keys.count()).bit_length()))
+    return bit_filter(keys.select("key").unionByName(keys.select(F.shiftrightunsigned("key", 32).alias("key"))), size)
 
 
 def _among(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -160,7 +164,18 @@ def _frequent(texts: DataFrame, lengths: range, least: int, part: int = 0, parts
 
 
 def _spelled(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """``phrases`` with their language and words, read from places where they occur."""
+    """``phrases`` with their language and words, read from places where they occur.
+
+    Frequent phrases stand in many texts, and every task spells those that it meets.  A
+    share of the texts therefore comes first; only what it lacks is looked for in all texts.
+    """
+    some = _spelled_in(texts.where(F.pmod(F.xxhash64("text"), F.lit(SHARE)) == 0), phrases)
+    rest = cut_lineage(phrases.join(some, "key", "left_anti"), "unspelled_phrases")
+    return some.unionByName(_spelled_in(texts, rest))
+
+
+def _spelled_in(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Those of ``phrases`` that occur in ``texts``, with their language and words."""
     wanted = _filter_of(phrases)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,6 +190,8 @@ def _spelled(texts: DataFrame, phrases: DataFrame) -> DataFrame:
                     found, first = np.unique(keys[at], return_index=True)
                     for key, i in zip(found.tolist(), at[first].tolist()):
                         if key not in seen:
+                            if len(seen) >= SPELLED_KEYS:
+                                seen.clear()
                             seen.add(key)
                             text = [words.data[a:b].tobytes().lower().decode() for a, b in zip(words.starts[i : i + n], words.ends[i : i + n])]
                             rows.append((key - (key >> 63 << 64), names[int(words.text[i])].as_py(), text))

@@ -195,18 +195,17 @@ def words_in(text: str | None) -> list[bytes]:
 FILTER_BITS = 23
 
 
-def bit_filter(values: DataFrame) -> np.ndarray:
-    """Bits set at the hashes in the only column of ``values``; at most ``2 ** (FILTER_BITS - 6)`` rows are collected."""
-    place = F.col(values.columns[0]).bitwiseAND((1 << FILTER_BITS) - 1).alias("place")
+def bit_filter(values: DataFrame, size: int = FILTER_BITS) -> np.ndarray:
+    """``2 ** size`` bits, set at the hashes in the only column of ``values``; at most ``2 ** (size - 6)`` rows are collected."""
+    place = F.col(values.columns[0]).bitwiseAND((1 << size) - 1).alias("place")
     bits = values.select(place).select(F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, int(place & 63))").alias("bit"))
-    rows = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).collect()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for word, bit in rows:
-        out[word] = bit
+    rows = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out = np.zeros(1 << (size - 6), np.int64)
+    out[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return out.view(np.uint64)
 
 
 def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be among the filter's values; never false for one that is."""
-    low = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    low = hashes & np.uint64(64 * len(bits) - 1)
     return (bits[low >> np.uint64(6)] >> (low & np.uint64(63))) & np.uint64(1) > 0

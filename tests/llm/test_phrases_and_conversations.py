@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from salesmatch.llm import collocations as collocations_module
 from salesmatch.llm.collocations import PhraseTrie, collocations
 from salesmatch.llm.conversation_repair import END, costs_before, repair_report, trace
 from salesmatch.llm.text_probability import ContextMixer, PrefixCode, score_texts, train
@@ -198,3 +199,23 @@ def test_wrong_guesses_are_settled_by_a_second_pass():
         first, state = trace(initials[:cut], faults[:cut], right, "")
         second, last = trace(initials[cut:], faults[cut:], END, state)
         assert (first + second, last) == trace(initials, faults, END, "")
+
+
+def test_filter_of_many_phrases_still_tells_them_apart(spark):
+    keys = spark.range(2_000_000).select(F.xxhash64("id").alias("key"))
+    bits = collocations_module._filter_of(keys)
+    others = np.random.default_rng(5).integers(0, 1 << 63, 50_000).astype(np.uint64)
+    assert collocations_module._among(bits, others).mean() < 0.03
+    held = keys.limit(1_000).toArrow()["key"].to_numpy().view(np.uint64)
+    assert collocations_module._among(bits, held).all()
+
+
+def test_phrases_missing_from_the_first_texts_are_spelled_too(spark, monkeypatch):
+    monkeypatch.setattr(collocations_module, "SPELLED_KEYS", 1)
+    rows = [(f"red fox {i % 3}. blue sky", "en") for i in range(6)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = []
+    for share in (1, 1 << 30):
+        monkeypatch.setattr(collocations_module, "SHARE", share)
+        found.append(sorted(map(tuple, collocations_module.collocations(docs, least=2, best=10).collect())))
+    assert found[0] == found[1] and {r[2] for r in found[0]} >= {"blue sky", "red fox"}
