@@ -52,10 +52,13 @@ def save_bucketed_table(df: DataFrame, name: str, path: str, *, bucket_cols: Seq
     Later readers that open it with ``spark.table`` get the bucketing, so
     joins and aggregations on the bucket columns need no shuffle.  Rows are
     dealt to tasks by folder and bucket, so a task fills whole bucket files.
+    JSON files are compressed with gzip, as they repeat every column name in every row.
     """
     dealt = df.withColumn("_bucket", F.pmod(F.hash(*bucket_cols), F.lit(buckets)))
     dealt = balance_for_write(dealt, [*partition_cols, "_bucket"]).drop("_bucket")
     writer = dealt.write.format(fmt).mode(mode).option("path", path)
+    if fmt == "json":
+        writer = writer.option("compression", "gzip")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.bucketBy(buckets, *bucket_cols).saveAsTable(name)

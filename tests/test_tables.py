@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
+from salesmatch.config import unique_name
 from salesmatch.plans.users import USER_PARTITIONS, create_and_append_users, export_partitioned, migrate_users
 from salesmatch.plans.sales import store_clean_table
 from salesmatch.operators.cleaning import clean_invoice_lines
@@ -15,6 +16,7 @@ from salesmatch.schemas import USERS
 from salesmatch.sources.catalog import adopt_partitioned_files, show_properties
 from salesmatch.sources.tables import read_table, row_count_and_columns
 from salesmatch.sources.writers import write_csv, write_parquet_partitioned
+from salesmatch.sources import writers
 
 USER_ROWS = [
     (1, "Ann Lee", "a@example.com", "cat_1", "section_1"),
@@ -140,3 +142,11 @@ def test_stored_clean_table_is_overwritten_on_rerun(spark, sf_small, scratch_dir
     assert 0 < fewer.count() < clean.count()
     assert store_clean_table(fewer, "retail_rerun_test", path).count() == fewer.count()
     assert spark.read.parquet(path).count() == fewer.count()
+
+
+def test_bucketed_json_table_is_compressed(spark, scratch_dir):
+    name, path = unique_name("packed_lines"), os.path.join(scratch_dir, "packed")
+    writers.save_bucketed_table(spark.range(50).toDF("Quantity"), name, path, bucket_cols=["Quantity"], buckets=2, fmt="json")
+    files = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+    assert sorted(r.Quantity for r in spark.table(name).collect()) == list(range(50))
