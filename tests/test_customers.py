@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from duck import assert_same
-from salesmatch.operators.baskets import companions, pair_counts
+from salesmatch.operators.baskets import _count_pairs, companions, pair_counts
 from salesmatch.operators.customers import rows_below
 from salesmatch.operators.returns import trace_returns
 from salesmatch.queries import customers
@@ -43,6 +44,14 @@ def test_slicing_an_invoice_changes_no_pair(spark):
     assert len(whole) == 30 * 29 // 2 and whole[0] == ("P00", "P01", 2)
 
 
+def test_pairs_are_added_up_before_they_leave_a_task(spark):
+    baskets = pa.RecordBatch.from_pydict({"products": [[1 << 40, 7, 9], [9, 7], [7, 9, 5]], "across": [0, 0, 2]})
+    found = pa.Table.from_batches(_count_pairs(iter([baskets, baskets]))).to_pydict()
+    # In the last basket only pairs of 5 with the two products before it count.
+    assert dict(zip(zip(found["a"], found["b"]), found["n"])) == {(7, 9): 4, (7, 1 << 40): 2, (9, 1 << 40): 2, (5, 7): 2, (5, 9): 2}
+    assert len(found["n"]) == 5
+
+
 def test_companion_ties_go_to_more_shared_invoices_then_to_the_smaller_code(spark):
     rows = [(1, c, 1, None, None) for c in ("A", "B", "C", "b")] + [(1, "A", 5, None, None), (2, "A", -1, None, None), (None, "Z", 1, None, None)]
     found = companions(lines(spark, rows), k=2).where("StockCode = 'A'").orderBy("companion_rank").collect()
