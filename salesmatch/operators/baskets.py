@@ -157,8 +157,12 @@ def recommendations(lines: DataFrame, n: int = 10, k: int = 5) -> DataFrame:
     bought = cut_lineage(bought.select("CustomerID", "StockCode").distinct(), "bought_products")
     fits = companions(lines, k).select("StockCode", F.col("companion_code").alias("recommended_code"),
                                        F.expr("1000000 * invoices_together div invoices_either").alias("fit"))
-    scores = bought.join(fits, "StockCode").groupBy("CustomerID", "recommended_code").agg(F.sum("fit").alias("score"))
-    new = scores.join(bought.withColumnRenamed("StockCode", "recommended_code"), ["CustomerID", "recommended_code"], "left_anti")
+    offered = bought.join(fits, "StockCode").select("CustomerID", "recommended_code", "fit")
+    # Bought products ride along without a fit, so one aggregation adds up the scores and finds what is new.
+    owned = bought.select("CustomerID", F.col("StockCode").alias("recommended_code"), F.lit(None).cast("bigint").alias("fit"))
+    scores = offered.unionByName(owned).groupBy("CustomerID", "recommended_code").agg(
+        F.sum("fit").alias("score"), F.bool_or(F.col("fit").isNull()).alias("owned"))
+    new = scores.where("not owned").drop("owned")
     best = Window.partitionBy("CustomerID").orderBy(F.desc("score"), "recommended_code")
     ranked = new.withColumn("recommendation_rank", F.row_number().over(best)).where(F.col("recommendation_rank") <= n)
     return ranked.select("CustomerID", "recommendation_rank", "recommended_code", "score")
