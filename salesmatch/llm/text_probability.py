@@ -7,9 +7,11 @@ Their logits are added with weights that a gate picks, learned online by logisti
 regression, and an adaptive map corrects the sum by what followed such sums
 before (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-All training texts are counted, in tables of fixed size that every task can
-hold.  Only the prefix code, the weights and the map are fitted on a bounded
-sample.
+Everything is learned from all training texts.  The prefix code follows from the
+counts of their bytes.  Bits are counted in tables of fixed size that every task
+can hold.  Then every task learns weights on its own texts, and the tasks' weights
+are averaged (McDonald et al., "Distributed Training Strategies for the Structured
+Perceptron", 2010).
 
 The baseline needs the count of every word, and the vocabulary grows with the
 corpus.  The most common words are sent to all tasks; the others are looked up
@@ -34,17 +36,18 @@ from salesmatch.llm.words import NON_SPACE, text_of_each, texts_buffer, words_of
 
 #: Context lengths in bytes, and the binary logarithm of each one's table size.
 ORDERS = {1: 16, 2: 20, 3: 20, 4: 21, 6: 21}
-#: Windows of so many bytes of so many texts fit the code, the weights and the adaptive map.
-SAMPLE_TEXTS, SAMPLE_BYTES = 2_000, 1_000
 #: Words sent to all tasks: at most 4 MB.
 COMMON_WORDS = 1 << 18
 
 _END = 256
 _BLOCK, _BLOCK_CELLS = 1 << 21, 1 << 12
-#: Learning rate of the mixing weights.
-RATE = 0.05
+#: Learning rate of the mixing weights, and about how many contexts teach them at a time.
+RATE, LESSON = 0.02, 1 << 11
+#: Weights are added up as whole multiples of this, so that the order of tasks changes nothing.
+_GRAIN = 2.0**-20
 #: Logits are mapped in steps of 1/8 between -12 and 12.
 _STEPS, _LIMIT = 8, 12
+BLOCKS = "name int, block int, counts binary"
 _MASKS = np.array([0] + [(1 << 64) - (1 << (64 - 8 * n)) for n in range(1, 7)], np.uint64)
 
 
@@ -128,6 +131,58 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[at], np.diff(np.append(at, len(keys)))
 
 
+def _blocks(name: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The blocks of a table of counts that hold any, as rows of ``BLOCKS``."""
+    blocks = np.pad(table, (0, -len(table) % (2 * _BLOCK_CELLS))).reshape(-1, 2 * _BLOCK_CELLS)
+    for i in np.flatnonzero(blocks.any(axis=1)).tolist():
+        width = np.min_scalar_type(int(blocks[i].max()))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([name], pa.int32()), pa.array([i], pa.int32()), pa.array([blocks[i].astype(width).tobytes()])], ["name", "block", "counts"])
+
+
+def _summed(partial: DataFrame, sizes: dict[int, int]) -> dict[int, np.ndarray]:
+    """Tables of the given sizes, added up from the rows of ``_blocks`` of all tasks."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, total = None, None
+
+        def done() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([key[0]], pa.int32()), pa.array([key[1]], pa.int32()), pa.array([total.tobytes()])],
+                                              ["name", "block", "counts"])
+
+        for batch in batches:
+            for name, block, counts in zip(*map(pa.Array.to_pylist, batch.columns)):
+                if (name, block) != key:
+                    if key:
+                        yield done()
+                    key, total = (name, block), np.zeros(2 * _BLOCK_CELLS, np.int64)
+                total += np.frombuffer(counts, f"u{len(counts) // len(total)}").astype(np.int64)
+        if key:
+            yield done()
+
+    merged = partial.repartition("name", "block").sortWithinPartitions("name", "block").mapInArrow(merge, BLOCKS)
+    width = 2 * _BLOCK_CELLS
+    tables = {name: np.zeros(size + -size % width, np.int64) for name, size in sizes.items()}
+    for name, block, counts in merged.toLocalIterator():
+        tables[name][block * width : (block + 1) * width] = np.frombuffer(counts, np.int64)
+    return {name: tables[name][:size] for name, size in sizes.items()}
+
+
+def _count_bytes(texts: DataFrame) -> np.ndarray:
+    """How often each of the 256 bytes stands in all texts, and the number of texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_END + 1, np.int64)
+        for batch in batches:
+            data, offsets = texts_buffer(batch.column(0))
+            for i in range(int(offsets[0]), int(offsets[-1]), _BLOCK):
+                total[:_END] += np.bincount(data[i : min(i + _BLOCK, int(offsets[-1]))], minlength=_END)
+            total[_END] += batch.num_rows
+        yield from _blocks(0, total)
+
+    return _summed(texts.select("text").mapInArrow(count, BLOCKS), {0: _END + 1})[0]
+
+
 def _count_contexts(texts: DataFrame, code: PrefixCode) -> dict[int, np.ndarray]:
     """Per context length, how often each cell's bit was zero and one, over all texts."""
 
@@ -141,41 +196,13 @@ def _count_contexts(texts: DataFrame, code: PrefixCode) -> dict[int, np.ndarray]
                 for order, table in tables.items():
                     np.add.at(table, _cells(order, keys, lengths, nodes) * np.int64(2) + bits, times)
         for order, table in tables.items():
-            blocks = table.reshape(-1, 2 * _BLOCK_CELLS)
-            for i in np.flatnonzero(blocks.any(axis=1)).tolist():
-                width = np.min_scalar_type(int(blocks[i].max()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([order], pa.int32()), pa.array([i], pa.int32()), pa.array([blocks[i].astype(width).tobytes()])],
-                    ["order", "block", "counts"])
+            yield from _blocks(order, table)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name, total = None, None
-
-        def done() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([name[0]], pa.int32()), pa.array([name[1]], pa.int32()), pa.array([total.tobytes()])],
-                                              ["order", "block", "counts"])
-
-        for batch in batches:
-            for order, block, counts in zip(*map(pa.Array.to_pylist, batch.columns)):
-                if (order, block) != name:
-                    if name:
-                        yield done()
-                    name, total = (order, block), np.zeros(2 * _BLOCK_CELLS, np.int64)
-                total += np.frombuffer(counts, f"u{len(counts) // len(total)}")
-        if name:
-            yield done()
-
-    schema = "order int, block int, counts binary"
-    partial = texts.select("text").mapInArrow(count, schema)
-    merged = partial.repartition("order", "block").sortWithinPartitions("order", "block").mapInArrow(merge, schema)
-    tables = {order: np.zeros(2 << size, np.int64) for order, size in ORDERS.items()}
-    for order, block, counts in merged.toLocalIterator():
-        tables[order].reshape(-1, 2 * _BLOCK_CELLS)[block] = np.frombuffer(counts, np.int64)
-    return {order: table.reshape(-1, 2) for order, table in tables.items()}
+    return _summed(texts.select("text").mapInArrow(count, BLOCKS), {order: 2 << size for order, size in ORDERS.items()})
 
 
 def _logits(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + 0.2) / (zeros + 0.2)).astype(np.float32)
+    return np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2)), dtype=np.float32)
 
 
 @dataclass
@@ -199,28 +226,57 @@ class ContextMixer:
         return nodes * np.int64(2 * _LIMIT * _STEPS + 1) + level
 
     @classmethod
-    def learn(cls, code: PrefixCode, counts: dict[int, np.ndarray], sample: pa.Array) -> ContextMixer:
-        """Fit weights and map online, block after block, on texts whose own bits are taken out of ``counts`` first."""
-        levels = 2 * _LIMIT * _STEPS + 1
-        weights = np.full((4 * len(code.length), len(ORDERS)), 1 / 3, np.float32)
+    def learn(cls, code: PrefixCode, counts: dict[int, np.ndarray], texts: DataFrame) -> ContextMixer:
+        """Fit weights and map on all ``texts``; every bit is predicted from ``counts`` without itself."""
+        levels, gates, width = 2 * _LIMIT * _STEPS + 1, 4 * len(code.length), len(ORDERS)
+        start = np.full((gates, width), 1 / 3, np.float32)
+        counts = {order: table.astype(np.float32).reshape(-1, 2).T for order, table in counts.items()}
+        # The logit that a cell gives to a zero and to a one that are not counted themselves.
+        tables = {order: np.stack([_logits(np.maximum(zeros - 1, 0), ones), _logits(zeros, np.maximum(ones - 1, 0))], axis=1).ravel()
+                  for order, (zeros, ones) in counts.items()}
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights, lessons = start.copy(), np.zeros(gates, np.int64)
+            seen = np.zeros(len(code.length) * levels * 2, np.int64)
+            for batch in batches:
+                for _, keys in _steps_of_texts(batch.column(0), _BLOCK):
+                    keys, times = _distinct(np.sort(keys))
+                    # Every lesson takes contexts from the whole block.
+                    n = -(-len(keys) // LESSON)
+                    for i in range(n):
+                        cls._lesson(code, tables, keys[i::n], times[i::n], weights, lessons, seen)
+            # Weights lie far inside -1,000 to 1,000; moved up, they add up as counts do.
+            moved = np.round((np.clip(weights, -1000, 1000) + 1000.0) / _GRAIN).astype(np.int64) * lessons[:, None]
+            for name, table in enumerate((lessons, moved.ravel(), seen)):
+                yield from _blocks(name, table)
+
+        sizes = {0: gates, 1: gates * width, 2: len(code.length) * levels * 2}
+        lessons, moved, seen = _summed(texts.select("text").mapInArrow(fit, BLOCKS), sizes).values()
+        learned = moved.reshape(gates, width) * _GRAIN / np.maximum(lessons, 1)[:, None] - 1000
+        weights = np.where(lessons[:, None] > 0, learned, start).astype(np.float32)
         centres = (np.arange(levels) - _LIMIT * _STEPS) / _STEPS
-        seen = np.stack([1 / (1 + np.exp(centres)), 1 / (1 + np.exp(-centres))], axis=1) * 4
-        seen = np.tile(seen, (len(code.length), 1))
-        for _, keys in _steps_of_texts(sample, 1 << 11):
-            lengths, nodes, bits = code.bits(keys)
-            logits = []
-            for order in ORDERS:
-                zeros, ones = counts[order][_cells(order, keys, lengths, nodes)].T
-                logits.append(_logits(np.maximum(zeros - (bits == 0), 0), np.maximum(ones - bits, 0)))
-            gates, inputs = cls._gates(nodes, logits), np.stack(logits, axis=1)
-            z = np.einsum("ij,ij->i", weights[gates], inputs)
-            np.add.at(seen, (cls._place(nodes, z), bits), 1)
-            error = bits - 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-            slope = np.zeros_like(weights)
-            np.add.at(slope, gates, (error[:, None] * inputs).astype(np.float32))
-            weights += RATE * slope / (1 + np.bincount(gates, minlength=len(weights))[:, None])
+        expected = np.stack([1 / (1 + np.exp(centres)), 1 / (1 + np.exp(-centres))], axis=1) * 4
+        seen = seen.reshape(-1, 2) + np.tile(expected, (len(code.length), 1))
         refined = np.log10(seen / seen.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(code, {order: _logits(*table.T) for order, table in counts.items()}, weights, refined)
+        return cls(code, {order: _logits(*table) for order, table in counts.items()}, weights, refined)
+
+    @classmethod
+    def _lesson(cls, code: PrefixCode, tables: dict[int, np.ndarray], keys: np.ndarray, times: np.ndarray,
+                weights: np.ndarray, lessons: np.ndarray, seen: np.ndarray) -> None:
+        """Learn from the bits of ``keys``, each of which stands so many ``times``; changes the last three arrays."""
+        lengths, nodes, bits = code.bits(keys)
+        times = np.repeat(times, lengths)
+        logits = [table[_cells(order, keys, lengths, nodes) * np.int64(2) + bits] for order, table in tables.items()]
+        gates = cls._gates(nodes, logits)
+        z = weights[:, 0][gates] * logits[0]
+        for k in range(1, len(logits)):
+            z += weights[:, k][gates] * logits[k]
+        np.add.at(seen, cls._place(nodes, z) * 2 + bits, times)
+        error = (bits - 1 / (1 + np.exp(-np.clip(z, -30, 30)))) * times
+        met = np.bincount(gates, times, len(weights))
+        for k, logit in enumerate(logits):
+            weights[:, k] += RATE * np.bincount(gates, error * logit, len(weights)) / (1 + met)
+        lessons += met > 0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The decimal logarithm of every text's probability; a null text counts as empty."""
@@ -249,12 +305,8 @@ class ContextMixer:
 def train(texts: DataFrame) -> ContextMixer:
     """Learn the model from all non-null ``text`` values."""
     texts = texts.select("text").where("text is not null")
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - SAMPLE_BYTES, F.lit(1))).cast("int") + 1
-    drawn = texts.select(F.xxhash64("text", F.lit("draw")).alias("draw"), F.substring("text", start, F.lit(SAMPLE_BYTES)).alias("text"))
-    sample = pa.array([r["text"] for r in drawn.orderBy("draw", "text").limit(SAMPLE_TEXTS).collect()], pa.string())
-    data, _ = texts_buffer(sample)
-    code = PrefixCode(np.append(np.bincount(data, minlength=256), len(sample)))
-    return ContextMixer.learn(code, _count_contexts(texts, code), sample)
+    code = PrefixCode(_count_bytes(texts))
+    return ContextMixer.learn(code, _count_contexts(texts, code), texts)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:

@@ -110,6 +110,12 @@ def test_probabilities_of_all_next_symbols_add_up_to_one(spark):
     assert together[1] == together[2] < 0
 
 
+def test_every_byte_of_a_long_text_is_learned_from(spark):
+    # "q" is by far the most frequent byte, but nearly all of it stands in one text.
+    model = train(spark.createDataFrame([("q" * 200_000,)] + [("e" * 1_000,)] * 50, "text string"))
+    assert model.code.length[ord("q")] == 1 < model.code.length[ord("e")]
+
+
 def test_scores_without_anything_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "a b", 5), (1, None, 5), (None, "", 5)], "doc_id long, text string, score int")
     got = score_texts(docs, F.lit(False)).orderBy("n_tokens", "doc_id").collect()
