@@ -190,9 +190,62 @@ def match_phone(consumers: DataFrame, partners: DataFrame, consumers_stored: boo
 _MATCHERS = {"email": match_email, "name": match_name, "address": match_address, "phone": match_phone}
 
 
-def match(consumers: DataFrame, partners: DataFrame, rules: Iterable[str] = RULES) -> DataFrame:
+def _agree(rule: str, c: Column, p: Column) -> Column:
+    """Whether the records ``c`` and ``p``, structs of key columns, match under ``rule``; never null.
+
+    Their emails are the bytes of the hash, half as long as its hex digits.
+    """
+    def same(col: str) -> Column:
+        return c[col] == p[col]
+
+    if rule == "email":
+        found = same("email") & (c["email"] != F.unhex(F.lit(_BLANK_EMAIL_HASH)))
+    elif rule == "name":
+        found = same("first_name") & same("last_name") & (c["first_name"] != "") & (c["last_name"] != "")
+    elif rule == "address":
+        place = F.coalesce(same("city") & same("state"), F.lit(False)) | F.coalesce(same("zip"), F.lit(False))
+        found = (c["address1"] != "") & p["address1"].contains(c["address1"]) & place
+    else:
+        phone = c["cell_phone"]
+        found = (trim_spaces(phone) != "") & ~phone.rlike("[^0-9]") & p["cell_phone"].contains(phone)
+    return F.coalesce(found, F.lit(False))
+
+
+def _match_together(consumers: DataFrame, partners: DataFrame, rules: list[str]) -> DataFrame:
+    columns = [col for r in rules for col in KEY_COLUMNS[r]]
+
+    def stored(records: DataFrame, id_col: str, label: str) -> DataFrame:
+        repeated = records.groupBy(id_col).count().where("count > 1").select(id_col, F.lit(1).alias("again"))
+        found = records.select(id_col, *columns).join(repeated, id_col, "left")
+        return cut_lineage(found.withColumn("again", F.when(F.col(id_col).isNull(), 1).otherwise(F.coalesce("again", F.lit(0)))), label)
+
+    consumers, partners = stored(consumers, "omni_id", "consumer_keys"), stored(partners, "partner_id", "partner_keys")
+    found = []
+    for i, rule in enumerate(rules):
+        others = [F.coalesce(F.unhex(col), F.encode(col, "utf-8")).alias(col) if r == "email" else F.col(col)
+                  for r in rules if r != rule for col in KEY_COLUMNS[r]]
+        c = consumers.select(F.struct(F.col("omni_id"), F.col("again"), *others).alias("omni_id"), *KEY_COLUMNS[rule])
+        p = partners.select(F.struct(F.col("partner_id"), F.col("again"), *others).alias("partner_id"), *KEY_COLUMNS[rule])
+        stored_once = {"consumers_stored": True} if rule in ("address", "phone") else {}
+        pairs = _MATCHERS[rule](c, p, **stored_once)
+        c, p = F.col("omni_id"), F.col("partner_id")
+        for earlier in rules[:i]:
+            pairs = pairs.where(~_agree(earlier, c, p))
+        types = [F.lit(r) if r == rule else F.when(_agree(r, c, p), r) for r in sorted(rules[i:])]
+        found.append(pairs.select(c["omni_id"].alias("omni_id"), p["partner_id"].alias("partner_id"),
+                                  F.array_compact(F.array(*types)).alias("match_types"),
+                                  (c["again"] + p["again"] > 0).alias("repeated")))
+    return reduce(DataFrame.unionByName, found)
+
+
+def match(consumers: DataFrame, partners: DataFrame, rules: Iterable[str] = RULES, together: bool = False) -> DataFrame:
     """All (consumer row, partner row, rule) matches of the chosen rules, duplicates kept.
 
+    With ``together``, a pair of records gives one row with all its rules, sorted, as
+    ``match_types``.  Only the first rule that joins two records gives their row, and
+    compares them under the other rules there, so the pairs need no shuffle.
+    ``repeated`` tells whether further records may have the same two ids.
+
     With more than one rule each key table would be scanned (and its JSON
     parsed) once per rule, so both are first stored once as narrow Parquet
     tables in the shared folder and every rule reads those.
@@ -201,6 +254,8 @@ def match(consumers: DataFrame, partners: DataFrame, rules: Iterable[str] = RULE
     unknown = [r for r in rules if r not in _MATCHERS]
     if unknown or not rules:
         raise ValueError(f"rules must be a non-empty subset of {RULES}, got {rules}")
+    if together:
+        return _match_together(consumers, partners, rules)
     stored = len(rules) > 1
     if stored:
         consumers = cut_lineage(consumers, "consumer_keys")
@@ -258,7 +313,13 @@ def match_detail(pairs: DataFrame, labels: Iterable[str] = RULES) -> DataFrame:
     text is rebuilt from the counts, so no group's rows are ever gathered
     into one list.  ``labels`` must name every match type the pairs hold
     (the rule names by default); any other type is an error.
+
+    Pairs matched ``together`` are grouped only where an id has several records.
     """
+    if "match_types" in pairs.columns:
+        single = pairs.where(~F.col("repeated")).select("omni_id", "partner_id", F.array_join("match_types", ",").alias("match_elements"))
+        repeated = pairs.where("repeated").select("omni_id", "partner_id", F.explode_outer("match_types").alias("match_type"))
+        return single.unionByName(match_detail(repeated, labels))
     labels = sorted(labels)
     counts = pairs.groupBy("omni_id", "partner_id").agg(
         F.count("*").alias("n"),

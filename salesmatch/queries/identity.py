@@ -241,8 +241,8 @@ def identity_match_phone(spark: SparkSession, folder: str) -> DataFrame:
     return matching.match_phone(*_one_sided(spark, folder))
 
 
-def _all_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    return matching.match(*_one_sided(spark, folder), rules=matching.RULES)
+def _all_pairs(spark: SparkSession, folder: str, together: bool = False) -> DataFrame:
+    return matching.match(*_one_sided(spark, folder), rules=matching.RULES, together=together)
 
 
 def identity_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +252,7 @@ def identity_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def identity_match_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Matched rules per id pair, exported as headed CSV."""
-    return _exported(spark, matching.match_detail(_all_pairs(spark, folder)), "match_detail")
+    return _exported(spark, matching.match_detail(_all_pairs(spark, folder, together=True)), "match_detail")
 
 
 def identity_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,3 +74,21 @@ def test_address_and_phone_equal_theta_joins(spark, seed):
     got_phone = Counter(tuple(r) for r in matching.match_phone(c, p).collect())
     assert got_address == _brute_address(consumers, partners)
     assert got_phone == _brute_phone(consumers, partners)
+
+
+@pytest.mark.parametrize("rules", [matching.RULES, ["address"], ["phone", "name"]])
+def test_records_matched_together_give_the_same_detail(spark, rules):
+    rng = random.Random(4)
+
+    def rows(prefix):
+        named = [(r[0], _pick(rng, ["aa", "bb", matching._BLANK_EMAIL_HASH]), _pick(rng, ["ann", "bob", ""]), _pick(rng, ["lee", ""]), *r[4:])
+                 for r in _rows(rng, 60, prefix)]
+        return named + named[:5] + [(f"{prefix} alone {i}", *r[1:]) for i, r in enumerate(named)] + [(None, *r[1:]) for r in named[:3]]
+
+    c, p = spark.createDataFrame(rows("c"), KEYS), spark.createDataFrame(rows("p"), PARTNER_KEYS)
+    p = p.replace("12-3", "123", "cell_phone")
+    pairs = matching.match(c, p, rules)
+    together = matching.match(c, p, rules, together=True)
+    assert together.count() < pairs.count() or len(rules) == 1
+    detail = Counter(map(tuple, matching.match_detail(pairs).collect()))
+    assert detail and Counter(map(tuple, matching.match_detail(together).collect())) == detail
