@@ -257,7 +257,7 @@ def identity_match_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 def identity_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct consumers and partners per rule combination, exported as headed CSV."""
-    detail = matching.match_detail(_all_pairs(spark, folder))
+    detail = matching.match_detail(_all_pairs(spark, folder, together=True))
     return _exported(spark, matching.overlap(detail), "overlap")
 
 
