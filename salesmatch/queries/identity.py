@@ -263,7 +263,7 @@ def identity_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def identity_overlap_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The overlap report with HyperLogLog++ distinct counts."""
-    return matching.overlap(matching.match_detail(_all_pairs(spark, folder)), approximate=True)
+    return matching.overlap(matching.match_detail(_all_pairs(spark, folder, together=True)), approximate=True)
 
 
 def identity_resolution_run(spark: SparkSession, folder: str) -> DataFrame:
