@@ -275,7 +275,7 @@ def identity_resolution_run(spark: SparkSession, folder: str) -> DataFrame:
 def identity_self_match(spark: SparkSession, folder: str) -> DataFrame:
     """Likely duplicates within the consumer feed: consumers matched to themselves on address."""
     consumers = _consumers(spark, folder)
-    pairs = matching.match_address(normalize.consumer_keys(consumers), normalize.standardize(consumers))
+    pairs = matching.match(normalize.consumer_keys(consumers), normalize.standardize(consumers), ["address"], together=True)
     return matching.match_detail(pairs)
 
 
