@@ -298,7 +298,7 @@ def identity_match_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def identity_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
     """Each consumer with at most one partner record and each partner with at most one consumer."""
-    return one_to_one(_all_pairs(spark, folder))
+    return one_to_one(_all_pairs(spark, folder, together=True))
 
 
 def identity_master_persons(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,3 +48,11 @@ def test_links_where_ids_have_many_candidates(spark):
 def test_no_pairs_give_no_links(spark):
     links = one_to_one(spark.createDataFrame([], DDL))
     assert links.count() == 0 and links.dtypes == [("omni_id", "string"), ("partner_id", "string"), ("rules_matched", "int")]
+
+
+def test_records_matched_together_give_the_same_links(spark):
+    # Made-up pairs of records: a1 has two of them, so its rules are put together.
+    rows = [("a1", "b1", ["email"], True), ("a1", "b1", ["email", "name"], True), ("a2", "b1", ["address"], False),
+            ("a2", "b2", ["phone"], False), ("a3", "b1", ["address", "email", "name"], False), (None, "b3", ["name"], True)]
+    found = one_to_one(spark.createDataFrame(rows, "omni_id string, partner_id string, match_types array<string>, repeated boolean"))
+    assert sorted(map(tuple, found.collect())) == walk([(c, p, rule) for c, p, rules, _ in rows for rule in rules])
