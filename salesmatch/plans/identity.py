@@ -44,16 +44,16 @@ def run_identity_resolution(spark: SparkSession, consumers: DataFrame, partners:
     write_csv(long_form(consumers), exports.path("consumer_data"))
     write_csv(flatten(partners), exports.path("provider_data"))
     std = standardize(partners).persist(StorageLevel.MEMORY_AND_DISK)
-    pairs = detail = None
+    pairs = None
     try:
         write_csv(std, exports.path("provider_standardized"))
-        pairs = match(consumer_keys(consumers), std, rules).persist(StorageLevel.MEMORY_AND_DISK)
-        write_csv(pairs, exports.path("setup_data"))
-        detail = match_detail(pairs).persist(StorageLevel.MEMORY_AND_DISK)
+        pairs = match(consumer_keys(consumers), std, rules, together=True).persist(StorageLevel.MEMORY_AND_DISK)
+        write_csv(pairs.select("omni_id", "partner_id", F.explode("match_types").alias("match_type")), exports.path("setup_data"))
+        detail = match_detail(pairs)
         write_csv(detail, exports.path("detail_data"))
         write_csv(overlap(detail), exports.path("final_result"))
     finally:
-        for df in (std, pairs, detail):
+        for df in (std, pairs):
             if df is not None:
                 df.unpersist()
     return spark.read.schema(OVERLAP_DDL).option("header", True).csv(exports.path("final_result"))
