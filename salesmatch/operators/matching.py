@@ -273,10 +273,12 @@ def match(consumers: DataFrame, partners: DataFrame, rules: Iterable[str] = RULE
 def _key_name(rule: str) -> Column:
     """A name for a record's key under ``rule``, equal for records that agree on all of its columns.
 
-    It is null for keys that never match, which very many records may share.
+    It is null for keys that never match, which very many records may share.  Names are
+    short, as every record has one per rule: the rule's initial and 128 bits of a hash.
     """
     first = F.col(KEY_COLUMNS[rule][0])
-    name = F.concat(F.lit(f"{rule}:"), F.sha2(F.to_json(F.struct(*KEY_COLUMNS[rule])), 256))
+    digits = F.substring(F.sha2(F.to_json(F.struct(*KEY_COLUMNS[rule])), 256), 1, 32)
+    name = F.concat(F.lit(rule[0]), F.substring(F.base64(F.unhex(digits)), 1, 22))
     return F.when(_filled(first) & (first != _BLANK_EMAIL_HASH), name)
 
 

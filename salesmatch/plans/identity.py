@@ -85,11 +85,11 @@ def cluster_records(consumers: DataFrame, partners: DataFrame) -> DataFrame:
         return F.concat(F.lit(prefix), col).alias(name)
 
     edges = (
-        of_consumers.select(node("c:", "omni_id", "src"), node("key of c:", "key", "dst"))
-        .unionByName(pairs.select(node("key of c:", "consumer_key", "src"), node("key of p:", "partner_key", "dst")))
-        .unionByName(of_partners.select(node("key of p:", "key", "src"), node("p:", "partner_id", "dst")))
+        of_consumers.select(node("c:", "omni_id", "src"), node("kc:", "key", "dst"))
+        .unionByName(pairs.select(node("kc:", "consumer_key", "src"), node("kp:", "partner_key", "dst")))
+        .unionByName(of_partners.select(node("kp:", "key", "src"), node("p:", "partner_id", "dst")))
     )
-    return _persons(connected_components(edges).where(~F.col("node").startswith("key of ")))
+    return _persons(connected_components(edges).where(~F.col("node").startswith("k")))
 
 
 def _persons(comps: DataFrame) -> DataFrame:

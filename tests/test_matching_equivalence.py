@@ -92,3 +92,11 @@ def test_records_matched_together_give_the_same_detail(spark, rules):
     assert together.count() < pairs.count() or len(rules) == 1
     detail = Counter(map(tuple, matching.match_detail(pairs).collect()))
     assert detail and Counter(map(tuple, matching.match_detail(together).collect())) == detail
+
+
+def test_keys_of_records_have_short_distinct_names(spark):
+    c = spark.createDataFrame([(f"c{i}", None, "ann", f"lee{i}", None, None, None, None, "12") for i in range(20)], KEYS)
+    p = c.withColumnRenamed("omni_id", "partner_id")
+    held, _, pairs = matching.matched_keys(c, p)
+    names = {r.key for r in held.collect()}
+    assert len(names) == 21 == pairs.count() and max(map(len, names)) <= 23
