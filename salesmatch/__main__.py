@@ -20,6 +20,7 @@ from pyspark.sql import SparkSession
 
 from salesmatch.plans.identity import IdentityExports, run_identity_resolution
 from salesmatch.plans.sales import JdbcTarget, ReportOutputs, run_nightly_batch
+from salesmatch.sources.writers import write_csv
 from salesmatch.streaming.daily import start_daily_totals_stream
 
 
@@ -86,7 +87,9 @@ def main(argv: list[str] | None = None) -> int:
         partners = spark.read.parquet(args.partners)
         consumers = spark.read.parquet(args.consumers)
         rules = [r for r in args.rules.split(",") if r]
-        run_identity_resolution(spark, consumers, partners, IdentityExports(args.out), rules).show(truncate=False)
+        report = run_identity_resolution(spark, consumers, partners, IdentityExports(args.out), rules)
+        write_csv(report, f"{args.out.rstrip('/')}/overlap")
+        report.show(truncate=False)
     else:
         root = args.root.rstrip("/")
         query = start_daily_totals_stream(
