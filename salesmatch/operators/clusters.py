@@ -1,57 +1,47 @@
 """Connected components of a match graph with DataFrame joins.
 
-Uses the alternating large-star / small-star method (Kiveris et al.,
-"Connected Components in MapReduce and Beyond", SoCC 2014): each round is
-a few aggregations and joins keyed by node, and the number of rounds
-grows with the logarithm of the component size rather than with its
-diameter.  No node's neighbours are ever gathered into one list, so a
-node with a very high degree only makes its key heavier in a shuffle,
-which adaptive execution splits.  The edge table is written to the
-shared folder every round, so the lineage stays one round long.
+Uses randomised contraction (Bögeholz et al., "In-database connected
+component analysis", ICDE 2020): every node joins the neighbour, or itself,
+that comes first in a random order, joined nodes become one, and edges
+inside it vanish.  At least a quarter of the nodes is expected to go every
+time, so the number of rounds grows with the logarithm of the graph and its
+work with the graph.
+
+Nodes are numbered first.  Neighbours are summed up before they are shuffled,
+and joins keep only the table with one row per node in memory, so a node
+with a very high degree needs no more memory than others.  Every round is
+written to the shared folder, so the lineage stays one round long.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmatch.config import cut_lineage
 
 
-def _oriented(edges: DataFrame) -> DataFrame:
-    """Edges as (u, v) with u > v, no self loops, no repeats."""
-    return (
-        edges.where(F.col("u") != F.col("v"))
-        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-        .distinct()
-    )
+def _first_neighbours(e: DataFrame, order: int) -> DataFrame:
+    """``(node, into)``: of every node's neighbours and itself, the first in a random order."""
 
+    def place(node: str) -> Column:
+        return F.xxhash64(node, F.lit(order))
 
-def _large_star(e: DataFrame) -> DataFrame:
-    # Every node links each larger neighbour to the smallest node of its neighbourhood.
-    both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
-        e.select(F.col("v").alias("x"), F.col("u").alias("y"))
-    )
-    low = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-    linked = both.where(F.col("y") > F.col("x")).join(low, "x")
-    return _oriented(linked.select(F.col("y").alias("u"), F.col("m").alias("v")))
+    both = e.select(F.col("u").alias("node"), F.col("v").alias("near")).unionByName(
+        e.select(F.col("v").alias("node"), F.col("u").alias("near")))
+    found = both.groupBy("node").agg(F.min(place("near")).alias("place"), F.min_by("near", place("near")).alias("near"))
+    return found.select("node", F.when(F.col("place") < place("node"), F.col("near")).otherwise(F.col("node")).alias("into"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    # Every node links itself and its smaller neighbours to the smallest of them.
-    low = e.groupBy("u").agg(F.min("v").alias("m"))
-    leaves = e.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centres = low.select("u", F.col("m").alias("v"))
-    return _oriented(leaves.unionByName(centres))
+def _replaced(e: DataFrame, end: str, names: DataFrame, node: str, name: str) -> DataFrame:
+    """``e`` with ``name`` in place of the ``node`` at one end of every edge."""
+    names = names.select(F.col(node).alias(end), F.col(name).alias("name")).hint("shuffle_hash")
+    return e.join(names, end).drop(end).withColumnRenamed("name", end)
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    # Converged when every leaf (u) has exactly one centre (v) and no centre is itself a leaf.
-    ends = e.select(F.col("u").alias("n"), F.lit(1).alias("as_leaf"), F.lit(0).alias("as_centre")).unionByName(
-        e.select(F.col("v").alias("n"), F.lit(0).alias("as_leaf"), F.lit(1).alias("as_centre"))
-    )
-    seen = ends.groupBy("n").agg(F.sum("as_leaf").alias("leaf"), F.max("as_centre").alias("centre"))
-    return seen.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0))).isEmpty()
+def _contracted(e: DataFrame) -> DataFrame:
+    """Edges between different nodes, once each."""
+    return e.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -59,21 +49,27 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """One row per node of ``edges``: ``node`` and ``component``, the smallest node of its component.
 
     Nodes may have any type that Spark orders; text is ordered by code points.
-    Rounds repeat until every component is a star; ``max_rounds`` optionally turns a run
+    Rounds repeat until no edge is left; ``max_rounds`` optionally turns a run
     that needs more rounds into an error instead.
     """
-    edges = cut_lineage(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct())
-    e = _oriented(edges)
-    rounds = 0
-    while True:
-        e = cut_lineage(_small_star(_large_star(e)))
-        rounds += 1
-        if _is_star_forest(e):
-            break
-        if max_rounds is not None and rounds >= max_rounds:
+    edges = cut_lineage(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")))
+    nodes = edges.select(F.col("u").alias("name")).unionByName(edges.select(F.col("v").alias("name"))).distinct()
+    nodes = cut_lineage(nodes.withColumn("node", F.monotonically_increasing_id()))
+    e = cut_lineage(_contracted(_replaced(_replaced(edges, "u", nodes, "name", "node"), "v", nodes, "name", "node")))
+    rounds = []
+    while not e.isEmpty():
+        if max_rounds is not None and len(rounds) >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    nodes = edges.select(F.col("u").alias("node")).unionByName(edges.select(F.col("v").alias("node"))).distinct()
-    labels = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-    return nodes.join(labels, "node", "left").select(
-        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
-    )
+        # An order serves two rounds: in the second, all neighbours of a hub that has become the first join it.
+        first = cut_lineage(_first_neighbours(e, len(rounds) // 2))
+        rounds.append(first)
+        e = cut_lineage(_contracted(_replaced(_replaced(e, "u", first, "node", "into"), "v", first, "node", "into")))
+    # From the last round, which has the fewest nodes, back to the first.
+    while len(rounds) > 1:
+        last = rounds.pop().toDF("into", "last")
+        rounds[-1] = rounds[-1].join(last, "into", "left").select("node", F.coalesce("last", "into").alias("into"))
+    if rounds:
+        nodes = nodes.join(rounds[0], "node", "left").select("name", F.coalesce("into", "node").alias("node"))
+    nodes = cut_lineage(nodes)
+    smallest = cut_lineage(nodes.groupBy("node").agg(F.min("name").alias("component")))
+    return nodes.join(smallest.hint("shuffle_hash"), "node").select(F.col("name").alias("node"), "component")

@@ -70,3 +70,16 @@ def test_many_small_graphs(spark):
     got = connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()
     assert len(got) == len({r.node for r in got})
     assert {r.node: r.component for r in got} == union_find(edges)
+
+
+def test_edges_are_joined_without_a_sort(spark):
+    # A sort would gather all edges of a hub in the memory of one task.
+    edges = spark.createDataFrame([("hub", f"m{i:04d}") for i in range(50)], "src string, dst string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = connected_components(edges)
+        assert {r.component for r in found.collect()} == {"hub"}
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
