@@ -27,7 +27,9 @@ def master_persons(consumers: DataFrame, partners: DataFrame, clusters: DataFram
     def side(records: DataFrame, name: str) -> DataFrame:
         return records.select(F.lit(name).alias("side"), F.col("id").alias("record_id"), *FIELDS)
 
-    records = side(consumers, "consumer").unionByName(side(partners, "partner")).join(clusters, ["side", "record_id"], "left")
+    records = side(consumers, "consumer").unionByName(side(partners, "partner"))
+    # The clusters are held in memory, so that whole records need no sort.
+    records = records.join(clusters.hint("shuffle_hash"), ["side", "record_id"], "left")
     alone = F.concat(F.substring("side", 1, 1), F.lit(":"), "record_id")
     usable = {f: F.when(trim_spaces(f) != "", F.col(f)) for f in FIELDS}
     usable |= {f: F.when(json_fields(f, "any string").isNotNull(), usable[f]) for f in _OBJECTS}

@@ -40,3 +40,17 @@ def test_export_profile_counts_what_was_exported(spark, odd_dir):
     assert len({export for export, _ in found}) == 6
     flat = flatten(read_table(spark, odd_dir, "partner_records"))
     assert {p: x for (export, p), x in found.items() if export == "provider_data"} == {r["position"]: tuple(r)[1:] for r in column_profile(flat).collect()}
+
+
+def test_records_are_joined_to_clusters_without_a_sort(spark):
+    # A sort would hold the whole texts of records in memory.
+    records = spark.createDataFrame([("1", "5", "{}", "{}", "a@b")], "id string, phone_number string, name string, address string, email string")
+    clusters = spark.createDataFrame([("consumer", "1", "c:1"), ("partner", "1", "c:1")], "side string, record_id string, cluster_id string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = master_persons(records, records, clusters)
+        assert [tuple(r) for r in found.collect()] == [("c:1", 2, "5", "{}", "{}", "a@b")]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
