@@ -45,6 +45,8 @@ WEIGHTS = {"insult": 2.0, "aimed insult": 3.0, "aimed threat": 2.5, "threat": 0.
 BEGINNINGS, LEAST_TEXTS, LEAST_SHARE = range(3, 9), 8, 0.98
 #: The most frequent entries up to this number are learned.
 MOST_ENTRIES = 5_000
+#: One in so many clean texts is read first, to rule out beginnings that are common in clean texts.
+CLEAN_PART = 32
 #: Words whose tags a task remembers before it starts afresh.
 REMEMBERED = 200_000
 
@@ -127,28 +129,62 @@ def matched_clauses(text: str | None) -> list[int]:
     return Matcher().clauses(text)
 
 
-def learn_entries(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
-    """Word beginnings that mark toxic texts, counted once per text over all labelled ones.
+def _words_to_learn(text: str) -> set[str]:
+    return set(_TOKEN.findall(text.lower())).difference(_TAGS)
 
-    Of beginnings that stand in nearly the same texts, the longest is taken.
-    """
+
+def _count_beginnings(labelled: DataFrame) -> DataFrame:
+    """In how many toxic and clean texts each word beginning stands; rare ones of clean texts may be left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(*map(pa.Array.to_pylist, batch.columns)):
-                words = set(_TOKEN.findall(text.lower())).difference(_TAGS)
-                seen[int(toxic > 0)].update({w[:n] for w in words for n in BEGINNINGS if len(w) >= n})
+                seen[int(toxic > 0)].update({w[:n] for w in _words_to_learn(text) for n in BEGINNINGS if len(w) >= n})
         for toxic, found in seen.items():
             rows = [(w, n) for w, n in found.items() if toxic or w in seen[1] or n >= LEAST_TEXTS]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w for w, _ in rows], pa.string()), pa.array([n * toxic for _, n in rows], pa.int64()),
                  pa.array([n * (1 - toxic) for _, n in rows], pa.int64())], ["word", "toxic", "clean"])
 
-    labelled = docs.select("doc_id", "text").where("text is not null").join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
-    totals = labelled.select("text", "toxic").mapInArrow(count, "word string, toxic bigint, clean bigint").groupBy("word").agg(
+    return labelled.select("text", "toxic").mapInArrow(count, "word string, toxic bigint, clean bigint").groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    marked = totals.where((F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.col("clean"))))
+
+
+def _texts_with(docs: DataFrame, beginnings: frozenset[str]) -> DataFrame:
+    """``(doc_id, word)`` for each of the word beginnings that a text has."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shortest = BEGINNINGS[0]
+        starts = {b[:shortest] for b in beginnings}
+        for batch in batches:
+            found = []
+            for text in batch.column(1):
+                words = [w for w in _words_to_learn(text.as_py()) if w[:shortest] in starts]
+                found.append(beginnings.intersection(w[:n] for w in words for n in BEGINNINGS))
+            at = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at)), pa.array([b for f in found for b in f], pa.string())], ["doc_id", "word"])
+
+    return docs.mapInArrow(find, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, word string")
+
+
+def learn_entries(docs: DataFrame, labels: DataFrame) -> frozenset[str]:
+    """Word beginnings that mark toxic texts, counted once per text over all labelled ones.
+
+    Of beginnings that stand in nearly the same texts, the longest is taken.
+
+    Toxic texts are few.  They and one in ``CLEAN_PART`` clean texts rule out most beginnings; only
+    where the others stand is then joined to the labels of all clean texts, not the texts themselves.
+    """
+    docs = docs.select("doc_id", "text").where("text is not null")
+    labels = labels.select("doc_id", "toxic").where("toxic is not null")
+    marks = (F.col("toxic") >= LEAST_TEXTS) & (F.col("toxic") >= LEAST_SHARE * (F.col("toxic") + F.coalesce("clean", F.lit(0))))
+    # Stored, so that Spark knows how small these labels are and sends them to the texts.
+    first = cut_lineage(labels.where((F.col("toxic") > 0) | (F.xxhash64("doc_id") % CLEAN_PART == 0)), "first_labels")
+    possible = cut_lineage(_count_beginnings(docs.join(first, "doc_id")).where(marks).select("word", "toxic"), "possible_entries")
+    places = _texts_with(docs, frozenset(r[0] for r in possible.select("word").collect()))
+    clean = places.join(labels.where("toxic <= 0"), "doc_id").groupBy("word").agg(F.count("*").alias("clean"))
+    marked = possible.join(clean, "word", "left").where(marks)
     found = dict(marked.select("word", "toxic").orderBy(F.desc("toxic"), "word").limit(MOST_ENTRIES).collect())
     shorter = {w[:n] for w, toxic in found.items() for n in BEGINNINGS if n < len(w) and toxic >= 0.9 * found.get(w[:n], 2 * toxic)}
     return frozenset(found.keys() - shorter)

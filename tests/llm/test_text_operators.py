@@ -236,3 +236,11 @@ def test_word_beginnings_of_toxic_texts_are_learned(spark):
 def test_digits_are_no_letters(spark):
     docs = spark.createDataFrame([(1, "Ein Satz", "de"), (2, "² ½ ٣", None)], "doc_id int, text string, lang string")
     assert by_id(identify_languages(docs, F.lit(True)))[2].lang_pred == "und"
+
+
+def test_word_beginnings_also_in_many_clean_texts_are_not_learned(spark):
+    # Invented words. No partition has many clean texts with "zzmixed", but all of them together do.
+    toxic = [(i, "zzmixed zzbad", 1) for i in range(20)]
+    clean = [(100 + i, "zzmixed" if i % 10 < 5 else "fine", 0) for i in range(200)]
+    data = spark.createDataFrame(spark.sparkContext.parallelize(toxic + clean, 22), "doc_id int, text string, toxic int")
+    assert learn_entries(data.drop("toxic"), data.drop("text")) == {"zzbad"}
